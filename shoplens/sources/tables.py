@@ -17,8 +17,8 @@ VERSION_COLUMN = "version"
 
 
 def output_root(spark: SparkSession) -> str:
-    """Folder for published tables: ``shoplens.output.dir`` or the warehouse."""
-    root = spark.conf.get("shoplens.output.dir", None)
+    """Folder for published tables: ``spark.shoplens.output.dir`` or the warehouse."""
+    root = spark.conf.get("spark.shoplens.output.dir", None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
