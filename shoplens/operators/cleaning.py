@@ -139,3 +139,83 @@ def goods_category_conflicts(log: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("categories"), F.sum("n").alias("rows"))
         .where(F.col("categories") >= 2)
     )
+
+
+# DuckDB reference SQL over a ``behavior_log`` view, used by the tests.  The
+# clean log L is written out independently of the Spark plan; local time is
+# UTC+8 (Asia/Shanghai has had no daylight saving since 1991).
+CLEAN_LOG_SQL = """
+WITH norm AS (
+  SELECT customer_id, goods_id, category, tsp,
+         translate(trim(behavior, ' ' || chr(9) || chr(13) || chr(10)),
+                   'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS behavior
+  FROM behavior_log
+), valid AS (
+  SELECT DISTINCT customer_id, goods_id, category, behavior, tsp FROM norm
+  WHERE customer_id IS NOT NULL AND goods_id IS NOT NULL AND category IS NOT NULL
+    AND tsp IS NOT NULL AND behavior IN ('pv', 'fav', 'cart', 'buy')
+), located AS (
+  SELECT *, make_timestamp(tsp * 1000000) + INTERVAL 8 HOUR AS event_ts FROM valid
+)
+SELECT customer_id, goods_id, category, behavior, tsp, event_ts,
+       CAST(event_ts AS DATE) AS event_date,
+       strftime(event_ts, '%H:%M:%S') AS event_time,
+       CAST(hour(event_ts) AS INTEGER) AS event_hour
+FROM located
+WHERE tsp BETWEEN 1511539200 AND 1512316800
+"""
+
+
+def over_clean_log(body: str) -> str:
+    """Reference SQL with the clean log available as ``L``."""
+    return f"WITH L AS ({CLEAN_LOG_SQL})\n{body}"
+
+
+FIND_DUPLICATE_ROWS_SQL = """
+SELECT customer_id, goods_id, category, behavior, tsp, count(*) AS copies
+FROM behavior_log GROUP BY ALL HAVING count(*) > 1
+"""
+
+NON_NULL_COUNTS_SQL = """
+SELECT count(customer_id) AS customer_id_count, count(goods_id) AS goods_id_count,
+       count(category) AS category_count, count(behavior) AS behavior_count, count(tsp) AS tsp_count
+FROM behavior_log
+"""
+
+OUT_OF_WINDOW_ROWS_SQL = CLEAN_LOG_SQL.replace(
+    "WHERE tsp BETWEEN 1511539200 AND 1512316800",
+    "WHERE tsp < 1511539200 OR tsp > 1512316800",
+).replace(
+    """,
+       CAST(event_ts AS DATE) AS event_date,
+       strftime(event_ts, '%H:%M:%S') AS event_time,
+       CAST(hour(event_ts) AS INTEGER) AS event_hour""",
+    "",
+)
+
+LOG_TIME_BOUNDS_SQL = over_clean_log("SELECT min(event_ts) AS min_ts, max(event_ts) AS max_ts FROM L")
+
+CLEAN_LOG_AUDIT_SQL = """
+WITH tagged AS (
+  SELECT customer_id, goods_id, category, tsp,
+         translate(trim(behavior, ' ' || chr(9) || chr(13) || chr(10)),
+                   'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS b,
+         customer_id IS NULL OR goods_id IS NULL OR category IS NULL OR behavior IS NULL OR tsp IS NULL AS has_null
+  FROM behavior_log
+), groups AS (
+  SELECT customer_id, goods_id, category, b, tsp, count(*) AS n FROM tagged
+  WHERE NOT has_null AND b IN ('pv', 'fav', 'cart', 'buy') GROUP BY ALL
+), reasons AS (
+  SELECT 'null_column' AS reason, (SELECT count(*) FROM tagged WHERE has_null) AS rows
+  UNION ALL SELECT 'bad_behavior', (SELECT count(*) FROM tagged WHERE NOT has_null AND b NOT IN ('pv', 'fav', 'cart', 'buy'))
+  UNION ALL SELECT 'duplicate', (SELECT coalesce(sum(n - 1), 0) FROM groups)
+  UNION ALL SELECT 'out_of_window', (SELECT count(*) FROM groups WHERE tsp NOT BETWEEN 1511539200 AND 1512316800)
+  UNION ALL SELECT 'kept', (SELECT count(*) FROM groups WHERE tsp BETWEEN 1511539200 AND 1512316800)
+)
+SELECT reason, CAST(rows AS BIGINT) AS rows FROM reasons
+"""
+
+GOODS_CATEGORY_CONFLICTS_SQL = over_clean_log("""
+SELECT goods_id, count(DISTINCT category) AS categories, count(*) AS rows
+FROM L GROUP BY goods_id HAVING count(DISTINCT category) >= 2
+""")

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.operators.cleaning import over_clean_log
+
 from shoplens.functions import BEHAVIORS, ratio
 
 
@@ -72,3 +74,36 @@ def user_behavior_profile(log: DataFrame) -> DataFrame:
         F.max("event_ts").alias("last_ts"),
         F.count_distinct("event_date").alias("active_days"),
     )
+
+
+# DuckDB reference SQL for the tests (see ``cleaning.over_clean_log``).
+_FIRST = """
+, firsts AS (SELECT customer_id, min(event_date) AS first_date FROM L GROUP BY customer_id)
+, days AS (SELECT DISTINCT L.customer_id, L.event_date, f.first_date FROM L JOIN firsts f USING (customer_id))
+"""
+
+DAILY_NEW_USERS_SQL = over_clean_log(_FIRST + """
+SELECT event_date, count(*) FILTER (WHERE event_date = first_date) AS new_users,
+       count(*) FILTER (WHERE event_date > first_date) AS returning_users
+FROM days GROUP BY event_date
+""")
+
+DAILY_RETENTION_COHORTS_SQL = over_clean_log(_FIRST + """
+, sizes AS (SELECT first_date AS cohort_date, count(*) AS cohort_users FROM firsts GROUP BY first_date)
+, grid AS (
+  SELECT cohort_date, cohort_users,
+         CAST(unnest(generate_series(0, date_diff('day', cohort_date, (SELECT max(event_date) FROM L)))) AS INTEGER) AS day_offset
+  FROM sizes)
+SELECT g.cohort_date, g.day_offset, g.cohort_users, count(d.customer_id) AS active_users,
+       CAST(count(d.customer_id) AS DOUBLE) / g.cohort_users AS retention
+FROM grid g LEFT JOIN days d ON d.first_date = g.cohort_date AND date_diff('day', d.first_date, d.event_date) = g.day_offset
+GROUP BY g.cohort_date, g.day_offset, g.cohort_users
+""")
+
+USER_BEHAVIOR_PROFILE_SQL = over_clean_log("""
+SELECT customer_id, count(*) FILTER (WHERE behavior = 'pv') AS pv, count(*) FILTER (WHERE behavior = 'fav') AS fav,
+       count(*) FILTER (WHERE behavior = 'cart') AS cart, count(*) FILTER (WHERE behavior = 'buy') AS buy,
+       count(DISTINCT goods_id) AS goods, count(DISTINCT category) AS categories,
+       min(event_ts) AS first_ts, max(event_ts) AS last_ts, count(DISTINCT event_date) AS active_days
+FROM L GROUP BY customer_id
+""")

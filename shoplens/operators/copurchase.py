@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.operators.cleaning import over_clean_log
+
 # Distinct items per salt group of one buyer: bounds the pairs one task makes
 # for a single user to about ITEMS_PER_SALT times the user's item count.
 ITEMS_PER_SALT = 256
@@ -47,3 +49,12 @@ def goods_co_purchase(log: DataFrame, min_users: int = 2) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("users"))
         .where(F.col("users") >= min_users)
     )
+
+
+# DuckDB reference SQL for the tests: a plain self join of buyers and items.
+GOODS_CO_PURCHASE_SQL = over_clean_log("""
+, ub AS (SELECT DISTINCT customer_id, goods_id FROM L WHERE behavior = 'buy')
+SELECT a.goods_id AS goods_a, b.goods_id AS goods_b, count(*) AS users
+FROM ub a JOIN ub b ON a.customer_id = b.customer_id AND a.goods_id < b.goods_id
+GROUP BY ALL HAVING count(*) >= 2
+""")

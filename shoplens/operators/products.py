@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.operators.cleaning import over_clean_log
+
 from shoplens.functions import BEHAVIORS, ratio
 
 # Frequent-items sketch size for approximate top-k: count error at most
@@ -136,3 +138,80 @@ def user_repurchase_rate(log: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("buyers"),
         F.count_if("repeat").alias("repeat_buyers"),
     ).withColumn("rate", ratio("repeat_buyers", "buyers"))
+
+
+# DuckDB reference SQL for the tests (see ``cleaning.over_clean_log``).
+def _buys_sql(key: str) -> str:
+    return f"SELECT {key}, count(*) AS buy_times FROM L WHERE behavior = 'buy' GROUP BY {key}"
+
+
+GOODS_BUY_COUNTS_SQL = over_clean_log(_buys_sql("goods_id"))
+CATEGORY_BUY_COUNTS_SQL = over_clean_log(_buys_sql("category"))
+GOODS_BUY_HISTOGRAM_SQL = over_clean_log(
+    f"SELECT buy_times, count(*) AS goods FROM ({_buys_sql('goods_id')}) GROUP BY buy_times"
+)
+CATEGORY_BUY_HISTOGRAM_SQL = over_clean_log(
+    f"SELECT buy_times, count(*) AS categories FROM ({_buys_sql('category')}) GROUP BY buy_times"
+)
+POPULAR_GOODS_SQL = over_clean_log(f"SELECT * FROM ({_buys_sql('goods_id')}) WHERE buy_times >= 5")
+POPULAR_CATEGORIES_SQL = over_clean_log(f"SELECT * FROM ({_buys_sql('category')}) WHERE buy_times >= 60")
+
+
+def _repurchase_sql(key: str) -> str:
+    return f"""
+SELECT purchased, purchased_once, CAST(purchased - purchased_once AS DOUBLE) / nullif(purchased, 0) AS repurchase_rate
+FROM (SELECT count(*) AS purchased, count(*) FILTER (WHERE buy_times = 1) AS purchased_once
+      FROM ({_buys_sql(key)}))
+"""
+
+
+GOODS_REPURCHASE_RATE_SQL = over_clean_log(_repurchase_sql("goods_id"))
+CATEGORY_REPURCHASE_RATE_SQL = over_clean_log(_repurchase_sql("category"))
+
+GOODS_BEHAVIOR_COUNTS_SQL = over_clean_log("""
+SELECT goods_id, count(*) FILTER (WHERE behavior = 'pv') AS pv, count(*) FILTER (WHERE behavior = 'fav') AS fav,
+       count(*) FILTER (WHERE behavior = 'cart') AS cart, count(*) FILTER (WHERE behavior = 'buy') AS buy,
+       count(DISTINCT customer_id) AS users,
+       CAST(count(*) FILTER (WHERE behavior = 'buy') AS DOUBLE)
+         / nullif(count(*) FILTER (WHERE behavior = 'pv'), 0) AS view_to_buy
+FROM L GROUP BY goods_id
+""")
+
+CATEGORY_BEHAVIOR_COUNTS_SQL = over_clean_log("""
+SELECT category, count(*) FILTER (WHERE behavior = 'pv') AS pv, count(*) FILTER (WHERE behavior = 'fav') AS fav,
+       count(*) FILTER (WHERE behavior = 'cart') AS cart, count(*) FILTER (WHERE behavior = 'buy') AS buy,
+       count(DISTINCT goods_id) AS goods, count(DISTINCT customer_id) AS users,
+       CAST(count(*) FILTER (WHERE behavior = 'buy') AS DOUBLE)
+         / nullif(count(*) FILTER (WHERE behavior = 'pv'), 0) AS view_to_buy
+FROM L GROUP BY category
+""")
+
+
+def _top_goods_sql(behavior: str, k: int = 20) -> str:
+    return over_clean_log(f"""
+SELECT goods_id, events, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT goods_id, count(*) AS events, row_number() OVER (ORDER BY count(*) DESC, goods_id) AS rank
+  FROM L WHERE behavior = '{behavior}' GROUP BY goods_id)
+WHERE rank <= {k}
+""")
+
+
+TOP_VIEWED_GOODS_SQL = _top_goods_sql("pv")
+TOP_CARTED_GOODS_SQL = _top_goods_sql("cart")
+TOP_FAVORITED_GOODS_SQL = _top_goods_sql("fav")
+TOP_BOUGHT_GOODS_SQL = _top_goods_sql("buy")
+
+TOP_GOODS_PER_CATEGORY_SQL = over_clean_log("""
+SELECT category, goods_id, buy_times, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT category, goods_id, count(*) AS buy_times,
+         row_number() OVER (PARTITION BY category ORDER BY count(*) DESC, goods_id) AS rank
+  FROM L WHERE behavior = 'buy' GROUP BY category, goods_id)
+WHERE rank <= 3
+""")
+
+USER_REPURCHASE_RATE_SQL = over_clean_log("""
+SELECT buyers, repeat_buyers, CAST(repeat_buyers AS DOUBLE) / nullif(buyers, 0) AS rate
+FROM (SELECT count(DISTINCT customer_id) AS buyers,
+             count(DISTINCT customer_id) FILTER (WHERE n >= 2) AS repeat_buyers
+      FROM (SELECT customer_id, goods_id, count(*) AS n FROM L WHERE behavior = 'buy' GROUP BY ALL))
+""")

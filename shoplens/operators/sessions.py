@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.operators.cleaning import over_clean_log
+
 from shoplens.functions import local_time, ratio
 from shoplens.schema import DEFAULT_PERIOD
 
@@ -71,3 +73,28 @@ def session_bounce_rate(log: DataFrame, gap: int = DEFAULT_GAP, tz: str = DEFAUL
         )
         .withColumn("bounce_rate", ratio("bounced_sessions", "sessions"))
     )
+
+
+# DuckDB reference SQL for the tests: sessions from consecutive-row gaps,
+# independent of the block method above.
+_SESSIONS = """
+, ordered AS (
+  SELECT *, CASE WHEN tsp - lag(tsp) OVER (PARTITION BY customer_id ORDER BY tsp) <= 1800 THEN 0 ELSE 1 END AS starts
+  FROM L)
+, numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY customer_id ORDER BY tsp, starts DESC
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no
+  FROM ordered)
+, sessions AS (
+  SELECT customer_id, min(event_ts) AS session_start, max(event_ts) AS session_end, count(*) AS events,
+         count(*) FILTER (WHERE behavior = 'pv') AS pv, count(*) FILTER (WHERE behavior = 'buy') AS buy
+  FROM numbered GROUP BY customer_id, session_no)
+"""
+
+USER_SESSIONS_SQL = over_clean_log(_SESSIONS + "SELECT * FROM sessions")
+
+SESSION_BOUNCE_RATE_SQL = over_clean_log(_SESSIONS + """
+SELECT count(*) AS sessions, count(*) FILTER (WHERE pv = events) AS bounced_sessions,
+       CAST(count(*) FILTER (WHERE pv = events) AS DOUBLE) / nullif(count(*), 0) AS bounce_rate
+FROM sessions
+""")

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.operators.cleaning import over_clean_log
+
 from shoplens.functions import BEHAVIORS, ratio, wall_clock
 from shoplens.operators.patterns import HOURS
 from shoplens.schema import DEFAULT_PERIOD
@@ -254,3 +256,110 @@ def growth_scorecard(log: DataFrame, as_of: str = DEFAULT_PERIOD.as_of) -> DataF
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# DuckDB reference SQL for the tests (see ``cleaning.over_clean_log``).  Whole
+# hours are counted with ``date_sub``, which truncates like Spark's diff.
+_RF = """
+, rf AS (
+  SELECT customer_id, date_sub('hour', max(event_ts), TIMESTAMP '2017-12-04 00:00:00') AS recency_hours,
+         count(*) AS frequency
+  FROM L GROUP BY customer_id)
+, cuts AS (SELECT median(recency_hours) AS r_cut, median(frequency) AS f_cut FROM rf)
+, seg AS (
+  SELECT customer_id, recency_hours, frequency,
+         CASE WHEN recency_hours < r_cut AND frequency > f_cut THEN 'key_value'
+              WHEN recency_hours >= r_cut AND frequency > f_cut THEN 'key_retain'
+              WHEN recency_hours < r_cut AND frequency <= f_cut THEN 'general_develop'
+              ELSE 'general_winback' END AS segment
+  FROM rf, cuts)
+"""
+
+RECENCY_FREQUENCY_SQL = over_clean_log(_RF + "SELECT customer_id, recency_hours, frequency FROM rf")
+
+RECENCY_FREQUENCY_BUYS_SQL = over_clean_log("""
+SELECT customer_id, date_sub('hour', max(event_ts), TIMESTAMP '2017-12-04 00:00:00') AS recency_hours,
+       count(*) AS frequency
+FROM L WHERE behavior = 'buy' GROUP BY customer_id
+""")
+
+RECENCY_MEDIAN_SQL = over_clean_log(_RF + "SELECT CAST(median(recency_hours) AS DOUBLE) AS recency_median FROM rf")
+FREQUENCY_MEDIAN_SQL = over_clean_log(_RF + "SELECT CAST(median(frequency) AS DOUBLE) AS frequency_median FROM rf")
+CUSTOMER_SEGMENTS_SQL = over_clean_log(_RF + "SELECT customer_id, segment FROM seg")
+SEGMENT_COUNTS_SQL = over_clean_log(_RF + "SELECT segment, count(*) AS users FROM seg GROUP BY segment")
+
+SEGMENT_SHARE_SQL = over_clean_log(_RF + """
+, c AS (SELECT segment, CASE WHEN segment LIKE 'key%' THEN 'key' ELSE 'general' END AS tier, count(*) AS users
+        FROM seg GROUP BY segment)
+SELECT segment, tier, users, CAST(users AS DOUBLE) / (SELECT sum(users) FROM c) AS share,
+       CAST(sum(users) OVER (PARTITION BY tier) AS DOUBLE) / (SELECT sum(users) FROM c) AS tier_share
+FROM c
+""")
+
+SEGMENT_GOODS_SQL = over_clean_log(_RF + """
+SELECT goods_id, count(*) AS buy_times FROM L
+WHERE behavior = 'buy' AND customer_id IN (SELECT customer_id FROM seg WHERE segment = 'key_value')
+GROUP BY goods_id
+""")
+
+SEGMENT_CATEGORIES_SQL = over_clean_log(_RF + """
+SELECT category, count(*) AS buy_times FROM L
+WHERE behavior = 'buy' AND customer_id IN (SELECT customer_id FROM seg WHERE segment = 'key_value')
+GROUP BY category
+""")
+
+SEGMENT_TOP_PICKS_SQL = over_clean_log(_RF + """
+, b AS (SELECT * FROM L WHERE behavior = 'buy' AND customer_id IN (SELECT customer_id FROM seg WHERE segment = 'key_value'))
+, picks AS (
+  SELECT 'goods' AS kind, goods_id AS id, count(*) AS buy_times FROM b GROUP BY goods_id
+  UNION ALL SELECT 'category', category, count(*) FROM b GROUP BY category)
+SELECT kind, id, buy_times, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY kind ORDER BY buy_times DESC, id) AS rank FROM picks)
+WHERE rank <= 3
+""")
+
+SEGMENT_FUNNEL_SQL = over_clean_log(_RF + """
+SELECT segment, count(DISTINCT s.customer_id) AS users,
+       count(*) FILTER (WHERE behavior = 'pv') AS pv, count(*) FILTER (WHERE behavior = 'fav') AS fav,
+       count(*) FILTER (WHERE behavior = 'cart') AS cart, count(*) FILTER (WHERE behavior = 'buy') AS buy,
+       count(DISTINCT s.customer_id) FILTER (WHERE behavior = 'buy') AS buy_users,
+       CAST(count(DISTINCT s.customer_id) FILTER (WHERE behavior = 'buy') AS DOUBLE)
+         / nullif(count(DISTINCT s.customer_id) FILTER (WHERE behavior = 'pv'), 0) AS conversion
+FROM seg s JOIN L ON L.customer_id = s.customer_id GROUP BY segment
+""")
+
+SEGMENT_HOURLY_ACTIVITY_SQL = over_clean_log(_RF + """
+SELECT g.segment, CAST(h.range AS INTEGER) AS event_hour,
+       count(L.tsp) AS events, count(L.tsp) FILTER (WHERE L.behavior = 'buy') AS buy
+FROM (SELECT DISTINCT segment FROM seg) g CROSS JOIN range(24) h
+LEFT JOIN seg s ON s.segment = g.segment
+LEFT JOIN L ON L.customer_id = s.customer_id AND L.event_hour = h.range
+GROUP BY g.segment, h.range
+""")
+
+USER_FREQUENCY_HISTOGRAM_SQL = over_clean_log(_RF + "SELECT frequency, count(*) AS users FROM rf GROUP BY frequency")
+RECENCY_HISTOGRAM_SQL = over_clean_log(_RF + "SELECT recency_hours, count(*) AS users FROM rf GROUP BY recency_hours")
+
+GROWTH_SCORECARD_SQL = over_clean_log(_RF + """
+, u AS (SELECT customer_id, bool_or(behavior IN ('fav', 'cart', 'buy')) AS engaged,
+               bool_or(behavior = 'pv') AS viewed, bool_or(behavior = 'buy') AS bought FROM L GROUP BY customer_id)
+, gb AS (SELECT goods_id, count(*) AS n FROM L WHERE behavior = 'buy' GROUP BY goods_id)
+, cb AS (SELECT category, count(*) AS n FROM L WHERE behavior = 'buy' GROUP BY category)
+SELECT 'acquisition' AS stage, 'bounce_rate' AS metric,
+       (SELECT CAST(count(*) FILTER (WHERE NOT engaged) AS DOUBLE) / nullif(count(*), 0) FROM u) AS value
+UNION ALL SELECT 'activation', 'buy_share',
+       (SELECT CAST(count(*) FILTER (WHERE behavior = 'buy') AS DOUBLE) / nullif(count(*), 0) FROM L)
+UNION ALL SELECT 'activation', 'pv_to_intent',
+       (SELECT CAST(count(*) FILTER (WHERE behavior IN ('fav', 'cart')) AS DOUBLE)
+               / nullif(count(*) FILTER (WHERE behavior = 'pv'), 0) FROM L)
+UNION ALL SELECT 'retention', 'key_share',
+       (SELECT CAST(count(*) FILTER (WHERE segment LIKE 'key%') AS DOUBLE) / nullif(count(*), 0) FROM seg)
+UNION ALL SELECT 'retention', 'general_share',
+       (SELECT CAST(count(*) FILTER (WHERE segment LIKE 'general%') AS DOUBLE) / nullif(count(*), 0) FROM seg)
+UNION ALL SELECT 'revenue', 'visitor_conversion',
+       (SELECT CAST(count(*) FILTER (WHERE bought) AS DOUBLE) / nullif(count(*) FILTER (WHERE viewed), 0) FROM u)
+UNION ALL SELECT 'revenue', 'goods_repurchase_rate',
+       (SELECT CAST(count(*) FILTER (WHERE n >= 2) AS DOUBLE) / nullif(count(*), 0) FROM gb)
+UNION ALL SELECT 'revenue', 'category_repurchase_rate',
+       (SELECT CAST(count(*) FILTER (WHERE n >= 2) AS DOUBLE) / nullif(count(*), 0) FROM cb)
+""")
