@@ -20,8 +20,10 @@ def normalize_behavior(col: Column | str) -> Column:
     Other characters (no-break spaces, full-width letters) are left alone, so
     such spellings stay invalid instead of being folded into a known code.
     """
-    trimmed = F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(_ASCII_SPACE))
-    return F.translate(trimmed, _ASCII_UPPER, _ASCII_LOWER)
+    c = F.col(col) if isinstance(col, str) else col
+    folded = F.translate(F.btrim(c, F.lit(_ASCII_SPACE)), _ASCII_UPPER, _ASCII_LOWER)
+    # Most rows already hold a clean code; skip the string work for them.
+    return F.when(c.isin(*BEHAVIORS), c).otherwise(folded)
 
 
 def is_behavior(col: Column | str) -> Column:

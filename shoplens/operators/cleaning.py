@@ -71,7 +71,8 @@ def out_of_window(raw: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
 
 def clean_log(raw: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The clean log: valid, in-period, deduplicated rows with local time columns."""
-    return with_local_time(drop_duplicates(keep_window(enforce_contract(raw), period)), period.tz)
+    kept = drop_duplicates(keep_window(enforce_contract(raw), period))
+    return with_local_time(kept, period.tz, within=window_bounds(period))
 
 
 def time_bounds(log: DataFrame) -> DataFrame:

@@ -198,3 +198,86 @@ def goods_co_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
 def rf_kmeans_segments(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     rf = value.recency_frequency(clean(spark, data_dir), DEFAULT_PERIOD.as_of)
     return clustering.rf_kmeans(rf, k)
+
+
+# Sharing results ----------------------------------------------------------------------
+
+def _report_builders():
+    """Reports written by ``export_report``, each a function of the clean log."""
+    from shoplens.operators import funnel, patterns, products, traffic
+
+    as_of = DEFAULT_PERIOD.as_of
+    return {
+        "log_overview": traffic.overview,
+        "views_per_visitor": traffic.views_per_visitor,
+        "bounce_rate": traffic.bounce_rate,
+        "purchases_per_user": traffic.purchases_per_user,
+        "behavior_share": funnel.behavior_share,
+        "event_funnel": funnel.event_funnel,
+        "behavior_users": funnel.behavior_users,
+        "visitor_conversion": funnel.visitor_conversion,
+        "daily_activity": patterns.daily_activity,
+        "daily_change": patterns.daily_change,
+        "hourly_activity": patterns.hourly_activity,
+        "peak_hours": patterns.peak_hours,
+        "goods_buy_histogram": lambda log: products.buy_histogram(products.buy_counts(log, "goods_id"), "goods"),
+        "category_buy_histogram": lambda log: products.buy_histogram(
+            products.buy_counts(log, "category"), "categories"
+        ),
+        "popular_goods": lambda log: products.popular(products.buy_counts(log, "goods_id"), 5),
+        "popular_categories": lambda log: products.popular(products.buy_counts(log, "category"), 60),
+        "top_viewed_goods": lambda log: products.top_goods(log, "pv"),
+        "top_carted_goods": lambda log: products.top_goods(log, "cart"),
+        "top_favorited_goods": lambda log: products.top_goods(log, "fav"),
+        "top_bought_goods": lambda log: products.top_goods(log, "buy"),
+        "segment_share": lambda log: value.segment_share(value.customer_segments(value.recency_frequency(log, as_of))),
+        "segment_top_picks": lambda log: value.segment_top_picks(
+            log, value.customer_segments(value.recency_frequency(log, as_of))
+        ),
+        "growth_scorecard": lambda log: value.growth_scorecard(log, as_of),
+    }
+
+
+def export_report(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write each report as a headered CSV folder under ``folder``; list what was written.
+
+    The clean log is checkpointed once and every report reads it.  Each
+    report gets its own folder named after it inside a new run folder, so
+    earlier exports are never touched.
+    """
+    import time as _time
+
+    base = folder or default_output(spark, "report_csv", data_dir)
+    run_dir = f"{base}/run-{_time.time_ns() // 1_000}"
+    log = clean(spark, data_dir).checkpoint()
+    written = []
+    for name, build in _report_builders().items():
+        path = f"{run_dir}/{name}"
+        build(log).write.option("header", True).csv(path)
+        rows = spark.read.option("header", True).csv(path).count()
+        written.append((name, path, rows))
+    return spark.createDataFrame(written, "report string, path string, rows bigint")
+
+
+REPORT_VIEWS = ("clean_log", "goods_buy_times", "category_buy_times", "rfm", "customer_tags")
+
+
+def register_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the clean log and the four derived views for ad-hoc SQL.
+
+    Views: ``clean_log``; ``goods_buy_times`` and ``category_buy_times``
+    (purchases per item and per category); ``rfm`` (recency and frequency per
+    user); ``customer_tags`` (segment per user).  Returns each view's row
+    count, computed through SQL on the views themselves.
+    """
+    from shoplens.operators import products
+
+    log = clean(spark, data_dir)
+    rf = value.recency_frequency(log, DEFAULT_PERIOD.as_of)
+    log.createOrReplaceTempView("clean_log")
+    products.buy_counts(log, "goods_id").createOrReplaceTempView("goods_buy_times")
+    products.buy_counts(log, "category").createOrReplaceTempView("category_buy_times")
+    rf.createOrReplaceTempView("rfm")
+    value.customer_segments(rf).createOrReplaceTempView("customer_tags")
+    sql = " UNION ALL ".join(f"SELECT '{v}' AS view_name, count(*) AS rows FROM {v}" for v in REPORT_VIEWS)
+    return spark.sql(sql)

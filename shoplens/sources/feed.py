@@ -69,8 +69,10 @@ def parse_feed(feed: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
 
 def valid_events(parsed: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Valid messages as clean-log rows (not yet deduplicated)."""
+    from shoplens.operators.cleaning import window_bounds
+
     rows = parsed.where(F.col("reason").isNull()).select(*RAW_COLUMNS)
-    return with_local_time(rows, period.tz)
+    return with_local_time(rows, period.tz, within=window_bounds(period))
 
 
 def invalid_messages(parsed: DataFrame) -> DataFrame:
