@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional minus sign followed by decimal digits, nothing else.
-SIGNED_DIGITS = r"^-?[0-9]+$"
-UNSIGNED_DIGITS = r"^[0-9]+$"
+SIGNED_DIGITS = r"^-?[0-9]+\z"
+UNSIGNED_DIGITS = r"^[0-9]+\z"
 
 
 def strict_bigint(text: Column, pattern: str = SIGNED_DIGITS) -> Column:
