@@ -62,11 +62,23 @@ def keep_window(df: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
     return df.where(F.col("tsp").between(lo, hi))
 
 
+# Epoch seconds whose local time falls in years 1 to 9999 (a day of margin for
+# any zone offset): the range Python and most client tools can represent.
+CLIENT_SAFE_EPOCH = (-62135596800 + 86400, 253402300799 - 86400)
+
+
 def out_of_window(raw: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Distinct valid rows that the time window removes, with their local ``event_ts``."""
+    """Distinct valid rows that the time window removes, with their local ``event_ts``.
+
+    ``event_ts`` is NULL for times outside years 1 to 9999 (such as a
+    millisecond value stored as seconds), which clients could not load.
+    """
     lo, hi = window_bounds(period)
     valid = drop_duplicates(enforce_contract(raw).where(~F.col("tsp").between(lo, hi)))
-    return with_local_time(valid, period.tz).select(*RAW_COLUMNS, "event_ts")
+    local = with_local_time(valid, period.tz).withColumn(
+        "event_ts", F.when(F.col("tsp").between(*CLIENT_SAFE_EPOCH), F.col("event_ts"))
+    )
+    return local.select(*RAW_COLUMNS, "event_ts")
 
 
 def clean_log(raw: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
@@ -186,6 +198,10 @@ FROM behavior_log
 OUT_OF_WINDOW_ROWS_SQL = CLEAN_LOG_SQL.replace(
     "WHERE tsp BETWEEN 1511539200 AND 1512316800",
     "WHERE tsp < 1511539200 OR tsp > 1512316800",
+).replace(
+    "make_timestamp(tsp * 1000000) + INTERVAL 8 HOUR AS event_ts",
+    "CASE WHEN tsp BETWEEN -62135510400 AND 253402214399"
+    " THEN make_timestamp(tsp * 1000000) + INTERVAL 8 HOUR END AS event_ts",
 ).replace(
     """,
        CAST(event_ts AS DATE) AS event_date,
