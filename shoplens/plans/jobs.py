@@ -281,3 +281,10 @@ def register_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
     value.customer_segments(rf).createOrReplaceTempView("customer_tags")
     sql = " UNION ALL ".join(f"SELECT '{v}' AS view_name, count(*) AS rows FROM {v}" for v in REPORT_VIEWS)
     return spark.sql(sql)
+
+
+def item_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Per user, up to ``k`` unbought items from their strongest categories."""
+    from shoplens.operators import recommend
+
+    return recommend.item_recommendations(clean(spark, data_dir), k)
