@@ -1,15 +1,13 @@
 """Near-duplicate documents by exact Jaccard similarity of five-word shingles.
 
-The space of shingle hashes is cut into fragments.  Every document's set is
-split along them, so a fragment holds a short piece of every document.  If two
-whole sets are similar enough, then so are their pieces in at least one
-fragment; candidates therefore come from fragments alone, through each piece's
-rarest shingles.  Overlaps are then counted fragment by fragment and summed for
-each candidate pair, which gives the exact intersection size.
-
-Shingles that stand in one document only can't be part of an overlap.  They are
-dropped inside the fragment, so only shared ones travel further.  Documents
-with equal sets are represented by the one with the smallest id.
+The global order of shingles (by hash) is cut into fragments, and every
+document's set is split along them.  A fragment sees all documents, so it knows
+how many of them hold each of its shingles.  Shingles of one document only
+can't be part of an overlap; they are dropped there, and only shared ones travel
+further.  Pairs are compared only if they share one of their rarest shingles.
+Overlaps are counted fragment by fragment and summed for each pair, which gives
+the exact intersection size.  Documents with equal sets are represented by the
+one with the smallest id.
 """
 
 from __future__ import annotations
@@ -99,11 +97,11 @@ def _cut(fragments: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
 
 
 _CUT_SCHEMA = "fragment int, docs binary, sizes binary, prints binary, lengths binary, grams binary, whole boolean"
-_SHARED_SCHEMA = "doc_id long, fragment int, size int, print long, shared array<int>, leading int"
+_SHARED_SCHEMA = "doc_id long, fragment int, size int, print long, shared array<long>"
 
 
 def _shared(rows: pd.DataFrame) -> pd.DataFrame:
-    """Of one fragment: each document's shingles that others have too, rarest first, and how many lead to candidates."""
+    """Of one fragment: each document's shingles that others have too, as (documents with it << 32) + hash."""
     fragment = int(rows["fragment"].iloc[0])
     whole = rows[rows["whole"]]
     rows = rows[~rows["whole"]]
@@ -113,7 +111,7 @@ def _shared(rows: pd.DataFrame) -> pd.DataFrame:
 
     frames = [pd.DataFrame({
         "doc_id": joined(whole, "docs", np.int64), "fragment": -1, "size": joined(whole, "sizes", np.int64),
-        "print": joined(whole, "prints", np.int64), "shared": None, "leading": 0,
+        "print": joined(whole, "prints", np.int64), "shared": None,
     })]
     docs, prints, lengths = (joined(rows, name, np.int64) for name in ("docs", "prints", "lengths"))
     sizes, grams = joined(rows, "sizes", np.int64), joined(rows, "grams", np.uint32)
@@ -130,22 +128,22 @@ def _shared(rows: pd.DataFrame) -> pd.DataFrame:
     found[order] = np.repeat(seen, seen)
     common = found > 1
     place, grams, found = place[common], grams[common], found[common]
-    order = np.lexsort((grams, found, place))
-    place, grams = place[order], grams[order].view(np.int32)
     starts = np.flatnonzero(np.diff(place, prepend=-1))
-    which, counts = place[starts], np.diff(np.append(starts, len(place)))
-    # A similar piece has at most a quarter of this one's shingles missing.
-    leading = lengths[which] - (3 * lengths[which] + 3) // 4 + 1 - (lengths[which] - counts)
+    which, shared = place[starts], (found << 32) + grams
     frames.append(pd.DataFrame({
         "doc_id": docs[which], "fragment": fragment, "size": sizes[which], "print": prints[which],
-        "shared": np.split(grams, starts[1:]) if len(starts) else [], "leading": np.maximum(leading, 0),
+        "shared": np.split(shared, starts[1:]) if len(starts) else [],
     }))
     return pd.concat(frames, ignore_index=True)
 
 
-def _close(a: str, b: str) -> Column:
-    """Whether two documents could be similar enough, by their sizes and numbers of shared shingles."""
-    return F.expr(f"7 * least({a}.common, {b}.common) >= 3 * ({a}.size + {b}.size)")
+def _comparable(a: str, b: str) -> Column:
+    """Whether two documents can be similar enough, given their sizes, shared shingles and a common shingle.
+
+    ``at`` is how many rarer shingles a document has.  If the common shingle is
+    the rarest one that both have, the overlap is at most what follows it.
+    """
+    return F.expr(" and ".join(f"7 * least({x}.common, {x}.size - {x}.at) >= 3 * ({a}.size + {b}.size)" for x in (a, b)))
 
 
 def _links(pairs: DataFrame, shared: DataFrame) -> DataFrame:
@@ -175,17 +173,18 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sets = pieces.where("fragment < 0").select("doc_id", "size", "print")
     pieces = pieces.where("fragment >= 0")
     # A document links with another only if it shares three quarters of its shingles with any.
-    common = pieces.groupBy("doc_id").agg(F.sum(F.size("shared")).alias("common"), F.first("size").alias("n"), F.max("leading").alias("leads"))
-    able = common.where("4 * common >= 3 * n and leads > 0").select("doc_id", "common")
-    shared = settle(pieces.join(able, "doc_id").select("doc_id", "fragment", "size", "common", "shared", "leading"))
-    listed = settle(shared.where("leading > 0").select(
-        "doc_id", "size", "common", "fragment", F.explode(F.slice("shared", F.lit(1), F.col("leading"))).alias("gram")
-    ))
+    able = pieces.groupBy("doc_id").agg(F.sum(F.size("shared")).alias("common"), F.first("size").alias("n")).where("4 * common >= 3 * n")
+    shared = settle(pieces.join(able.select("doc_id", "common"), "doc_id").select("doc_id", "fragment", "size", "common", "shared"))
+    ranked = shared.groupBy("doc_id", "size", "common").agg(F.array_sort(F.flatten(F.collect_list("shared"))).alias("ranked"))
+    # Similar documents share at least one of the rarest quarter (and one more) of their shingles.
+    leading = F.expr("size - (3 * size + 3) div 4 + 1 - (size - common)").cast("int")
+    weight = F.aggregate("ranked", F.lit(0).cast("long"), lambda total, gram: total + F.shiftright(gram, 32)) / F.col("size")
+    listed = ranked.select("doc_id", "size", "common", weight.alias("weight"), F.posexplode(F.slice("ranked", F.lit(1), leading)).alias("at", "gram"))
+    listed = settle(listed.withColumn("at", F.expr("at + size - common")))
     # First every document meets the most typical one among those it shares rare shingles with.
-    typical = listed.groupBy("fragment", "gram").agg(
-        F.max(F.struct(F.expr("common / size").alias("share"), (-F.col("doc_id")).alias("order"), "size", "common")).alias("t")
-    ).select("fragment", "gram", (-F.col("t.order")).alias("b"), F.col("t.size").alias("size"), F.col("t.common").alias("common"))
-    met = listed.alias("l").join(typical.alias("t"), ["fragment", "gram"]).where(F.expr("l.doc_id <> t.b") & _close("l", "t"))
+    typical = listed.groupBy("gram").agg(F.max(F.struct("weight", (-F.col("doc_id")).alias("order"), "size", "common", "at")).alias("t"))
+    typical = typical.select("gram", (-F.col("t.order")).alias("b"), "t.size", "t.common", "t.at")
+    met = listed.alias("l").join(typical.alias("t"), "gram").where(F.expr("l.doc_id <> t.b") & _comparable("l", "t"))
     met = met.groupBy(F.col("l.doc_id").alias("a"), F.col("t.b").alias("b")).count()
     met = met.groupBy("a").agg(F.max_by("b", F.struct("count", -F.col("b"))).alias("b"))
     links = settle(_links(met, shared))
@@ -194,10 +193,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     placed = listed.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id")
     )
-    main = placed.groupBy("fragment", "gram").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.mode("component").alias("main"))
-    open_lists = settle(placed.join(main.where("low < high").select("fragment", "gram", "main"), ["fragment", "gram"]))
-    rest = open_lists.where("component <> main").alias("l").join(open_lists.alias("r"), ["fragment", "gram"]).where(
-        F.expr("l.component <> r.component and (r.component = r.main or l.doc_id < r.doc_id)") & _close("l", "r")
+    main = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.mode("component").alias("main"))
+    open_lists = settle(placed.join(main.where("low < high").select("gram", "main"), "gram"))
+    rest = open_lists.where("component <> main").alias("l").join(open_lists.alias("r"), "gram").where(
+        F.expr("l.component <> r.component and (r.component = r.main or l.doc_id < r.doc_id)") & _comparable("l", "r")
     ).select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")).distinct()
     more = settle(_links(rest, shared))
     if not more.isEmpty():
