@@ -28,6 +28,8 @@ WORDS = 5
 #: Links need a similarity of at least 3/4; in whole numbers, 7 * shared >= 3 * (size a + size b).
 FRAGMENT_CHARACTERS = 16_000_000
 LEAST_FRAGMENTS = 32
+#: Overlaps of a pair are counted over so many unions of fragments.
+OVERLAP_PARTS = 4
 _FACTOR = np.uint64(0x2545F4914F6CDD1D)
 
 
@@ -147,10 +149,10 @@ def _comparable(a: str, b: str) -> Column:
 
 
 def _links(pairs: DataFrame, shared: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose overlaps, summed over the fragments, reach the similarity."""
-    left = shared.select(F.col("doc_id").alias("a"), "fragment", F.col("size").alias("size_a"), F.col("shared").alias("of_a"))
-    right = shared.select(F.col("doc_id").alias("b"), "fragment", F.col("size").alias("size_b"), F.col("shared").alias("of_b"))
-    partial = pairs.join(left, "a").join(right, ["b", "fragment"]).select(
+    """The pairs (a, b) whose overlaps, summed over the parts, reach the similarity."""
+    left = shared.select(F.col("doc_id").alias("a"), "part", F.col("size").alias("size_a"), F.col("shared").alias("of_a"))
+    right = shared.select(F.col("doc_id").alias("b"), "part", F.col("size").alias("size_b"), F.col("shared").alias("of_b"))
+    partial = pairs.join(left, "a").join(right, ["b", "part"]).select(
         "a", "b", "size_a", "size_b", F.size(F.array_intersect("of_a", "of_b")).alias("overlap")
     )
     total = partial.groupBy("a", "b").agg(F.sum("overlap").alias("overlap"), F.first("size_a").alias("x"), F.first("size_b").alias("y"))
@@ -174,7 +176,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     pieces = pieces.where("fragment >= 0")
     # A document links with another only if it shares three quarters of its shingles with any.
     able = pieces.groupBy("doc_id").agg(F.sum(F.size("shared")).alias("common"), F.first("size").alias("n")).where("4 * common >= 3 * n")
-    shared = settle(pieces.join(able.select("doc_id", "common"), "doc_id").select("doc_id", "fragment", "size", "common", "shared"))
+    part = (F.col("fragment") % OVERLAP_PARTS).alias("part")
+    shared = pieces.join(able.select("doc_id", "common"), "doc_id").groupBy("doc_id", part, "size", "common")
+    shared = settle(shared.agg(F.flatten(F.collect_list("shared")).alias("shared")))
     ranked = shared.groupBy("doc_id", "size", "common").agg(F.array_sort(F.flatten(F.collect_list("shared"))).alias("ranked"))
     # Similar documents share at least one of the rarest quarter (and one more) of their shingles.
     leading = F.expr("size - (3 * size + 3) div 4 + 1 - (size - common)").cast("int")
