@@ -92,7 +92,7 @@ WORDINGS = (
     (0.9, "(?:subject|according|pursuant) to(?: the)?(?: terms of)?(?: the)? {}(?: licen[cs]e)?"),
     (0.8, "(?:the )?{} licen[cs]e"),
 )
-#: Names of two or more words are clear enough to count where they are merely mentioned.
+#: Names with the word license in them, and a few others, are clear enough to count where they are merely mentioned.
 MENTION = 0.5
 #: Phrases that always count.
 PHRASES = (("under the mit license", "mit"), ("apache license version 2", "apache-2"), ("cc by nc", "cc-by-nc"))
@@ -104,7 +104,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 def signatures() -> list[tuple[str, str, str, float]]:
     """Label, keyword, pattern and confidence of every rule: each name in each wording."""
     rules = [(label, keyword, wording.format(name), sure) for label, keyword, name in LICENSES for sure, wording in WORDINGS]
-    return rules + [(label, keyword, name, MENTION) for label, keyword, name in LICENSES if " " in name.split("(?")[0].strip() or label.startswith("cc-")]
+    return rules + [(label, keyword, name, MENTION) for label, keyword, name in LICENSES if "licen" in name or label.startswith("cc-") or label in ("public-domain", "all-rights-reserved")]
 
 
 def _found(words: Column) -> Column:
