@@ -101,7 +101,7 @@ def test_secrets_stand_where_patterns_match(docs, nothing):
 
 def test_random_strings_show_less_evidence_than_ordered_ones(spark):
     # Made up: a random-looking string and two plain patterns.
-    texts = [("9f8a7c6b5d4e3f2a1b0c9d8e7f6a5b4c",), ("aaaaaaaaaabbbbbbbbbb000000000011",), ("abcabcabcabcabcabcabcabcabcabc12",)]
+    texts = [("04dbebab91ab85687d33eeaaf9ac699e",), ("aaaaaaaaaabbbbbbbbbb000000000011",), ("abcabcabcabcabcabcabcabcabcabc12",)]
     df = spark.createDataFrame(texts, "text string")
     random, blocks, cycle = (r[0][0].evidence for r in df.select(secrets.random_candidates(df.text)).collect())
     assert random < 3 < min(blocks, cycle)
