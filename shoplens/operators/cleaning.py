@@ -70,12 +70,13 @@ CLIENT_SAFE_EPOCH = (-62135596800 + 86400, 253402300799 - 86400)
 def out_of_window(raw: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Distinct valid rows that the time window removes, with their local ``event_ts``.
 
+    The period's UTC offset holds for all times, without historical changes.
     ``event_ts`` is NULL for times outside years 1 to 9999 (such as a
     millisecond value stored as seconds), which clients could not load.
     """
     lo, hi = window_bounds(period)
     valid = drop_duplicates(enforce_contract(raw).where(~F.col("tsp").between(lo, hi)))
-    local = with_local_time(valid, period.tz).withColumn(
+    local = with_local_time(valid, period.tz, within=window_bounds(period)).withColumn(
         "event_ts", F.when(F.col("tsp").between(*CLIENT_SAFE_EPOCH), F.col("event_ts"))
     )
     return local.select(*RAW_COLUMNS, "event_ts")

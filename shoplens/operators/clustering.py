@@ -87,6 +87,8 @@ def rf_kmeans(rf: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
         centers = moved
         if done:
             break
+    else:
+        raise RuntimeError(f"centers still move after {MAX_REFINE_STEPS} refinement steps")
     assigned = points.withColumn("cluster", _nearest(centers).cast("int"))
     centers_raw = assigned.groupBy("cluster").agg(
         F.avg("recency_hours").alias("center_recency"), F.avg("frequency").alias("center_frequency")

@@ -13,10 +13,6 @@ from shoplens.operators.cleaning import over_clean_log
 
 from shoplens.functions import BEHAVIORS, ratio
 
-# Frequent-items sketch size for approximate top-k: count error at most
-# about 3.5 / size of all counted rows.
-TOP_K_SKETCH_ITEMS = 20000
-
 
 def buy_counts(log: DataFrame, key: str = "goods_id") -> DataFrame:
     """Purchases per item (or per ``key``); keys never bought are absent."""
@@ -64,22 +60,6 @@ def top_goods(log: DataFrame, behavior: str, k: int = 20) -> DataFrame:
     return top_k(counts, "goods_id", "events", k)
 
 
-def approx_top_goods(log: DataFrame, behavior: str = "pv", k: int = 20) -> DataFrame:
-    """Heavy hitters of one behavior from a mergeable frequent-items sketch.
-
-    Each task summarises its rows in a bounded sketch, the sketches merge, and
-    the estimated top ``k`` come out with counts accurate to about
-    ``3.5 / TOP_K_SKETCH_ITEMS`` of the counted rows.
-    """
-    rows = log.where(F.col("behavior") == behavior)
-    top = rows.agg(F.expr(f"approx_top_k(goods_id, {k}, {TOP_K_SKETCH_ITEMS})").alias("top"))
-    items = top.select(F.posexplode("top").alias("pos", "item")).select(
-        F.col("item.item").cast("bigint").alias("goods_id"),
-        F.col("item.count").cast("bigint").alias("events"),
-    )
-    return top_k(items, "goods_id", "events", k)
-
-
 def _funnel_counts():
     return [F.count_if(F.col("behavior") == b).alias(b) for b in BEHAVIORS]
 

@@ -6,13 +6,14 @@ writes a new version and readers see only the newest one.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import clustering, cleaning, cohorts, copurchase, sampling, sequences, sessions, value
 from shoplens.plans.inputs import clean, feed, lines, raw_log
 from shoplens.plans.outputs import default_output
-from shoplens.schema import CLEAN_COLUMNS, DEFAULT_PERIOD, RAW_COLUMNS, Period
+from shoplens.schema import CLEAN_COLUMNS, DEFAULT_PERIOD, Period
 from shoplens.sources import extract
 from shoplens.sources.feed import feed_lateness as feed_health
 from shoplens.sources.tables import publish_table, read_table
@@ -95,56 +96,58 @@ def publish_rfm_segments(
 
 # Extract files --------------------------------------------------------------------
 
-IMPORT_KINDS = ("valid", "rejected", "file")
+VALID_LINE = "source_file string, line_no long, customer_id long, goods_id long, category long, behavior string, tsp long"
+REJECTED_LINE = "source_file string, line_no long, line string, reason string"
+FILE_LINES = "source_file string, valid_lines long, rejected_lines long"
 
 
 def import_csv_extract(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Import extract lines not loaded before; return all valid rows of the table.
 
-    Valid rows, rejected lines (with a reason) and one summary row per file
-    are written in a single append, partitioned by ``kind``; a file whose
-    summary row exists is skipped on later runs, so a rerun adds nothing.
+    Three tables under ``table_dir`` grow: ``valid`` rows, ``rejected`` lines
+    with a reason, and ``files`` with the line counts of each load.  Lines are
+    known by file and number, so a rerun adds nothing, and a file that has
+    grown adds its new lines.
     """
     table_dir = table_dir or default_output(spark, "csv_extract", data_dir)
-    incoming = lines(spark, data_dir)
-    loaded = _import_rows(spark, table_dir, "file")
-    if loaded is not None:
-        incoming = incoming.join(loaded.select("source_file").distinct(), "source_file", "left_anti")
-    parsed = extract.parse_lines(incoming)
-    valid = extract.valid_rows(parsed).withColumn("kind", F.lit("valid"))
-    rejected = extract.rejected_rows(parsed).withColumn("kind", F.lit("rejected"))
-    files = (
-        parsed.groupBy("source_file")
-        .agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.count_if(F.col("reason").isNull()).alias("valid_lines"),
-            F.count_if(F.col("reason").isNotNull()).alias("rejected_lines"),
-        )
-        .withColumn("kind", F.lit("file"))
+    known = imported_rows(spark, table_dir).select("source_file", "line_no").unionByName(
+        quarantined_lines(spark, table_dir).select("source_file", "line_no")
     )
-    batch = valid.unionByName(rejected, allowMissingColumns=True).unionByName(files, allowMissingColumns=True)
-    batch.write.mode("append").partitionBy("kind").parquet(table_dir)
+    incoming = lines(spark, data_dir).join(known, ["source_file", "line_no"], "left_anti")
+    parsed = extract.parse_lines(incoming).checkpoint()
+    counts = parsed.groupBy("source_file").agg(
+        F.count_if(F.col("reason").isNull()).alias("valid_lines"), F.count_if(F.col("reason").isNotNull()).alias("rejected_lines")
+    )
+    extract.rejected_rows(parsed).write.mode("append").parquet(f"{table_dir}/rejected")
+    extract.valid_rows(parsed).write.mode("append").parquet(f"{table_dir}/valid")
+    counts.write.mode("append").parquet(f"{table_dir}/files")
     return imported_rows(spark, table_dir)
 
 
-def _import_rows(spark: SparkSession, table_dir: str, kind: str) -> DataFrame | None:
+def _table_or_nothing(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, or no rows before its first load."""
     try:
-        df = spark.read.parquet(table_dir)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-    return df.where(F.col("kind") == kind)
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def imported_rows(spark: SparkSession, table_dir: str) -> DataFrame:
     """Valid imported rows with the raw log's five columns and their origin."""
-    return _import_rows(spark, table_dir, "valid").select("source_file", "line_no", *RAW_COLUMNS)
+    return _table_or_nothing(spark, f"{table_dir}/valid", VALID_LINE)
 
 
 def quarantined_lines(spark: SparkSession, table_dir: str) -> DataFrame:
     """Rejected imported lines with their reason."""
-    return _import_rows(spark, table_dir, "rejected").select("source_file", "line_no", "line", "reason")
+    return _table_or_nothing(spark, f"{table_dir}/rejected", REJECTED_LINE)
+
+
+def imported_files(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Valid and rejected lines loaded from each file so far."""
+    loads = _table_or_nothing(spark, f"{table_dir}/files", FILE_LINES)
+    return loads.groupBy("source_file").agg(F.sum("valid_lines").alias("valid_lines"), F.sum("rejected_lines").alias("rejected_lines"))
 
 
 def csv_import_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,6 +220,9 @@ def _report_builders():
         "behavior_users": funnel.behavior_users,
         "visitor_conversion": funnel.visitor_conversion,
         "daily_activity": patterns.daily_activity,
+        "behavior_counts": funnel.behavior_counts,
+        "daily_conversion": patterns.daily_conversion,
+        "hourly_view_pivot": patterns.hourly_view_pivot,
         "daily_change": patterns.daily_change,
         "hourly_activity": patterns.hourly_activity,
         "peak_hours": patterns.peak_hours,
@@ -230,6 +236,12 @@ def _report_builders():
         "top_carted_goods": lambda log: products.top_goods(log, "cart"),
         "top_favorited_goods": lambda log: products.top_goods(log, "fav"),
         "top_bought_goods": lambda log: products.top_goods(log, "buy"),
+        "goods_repurchase_rate": lambda log: products.repurchase_rate(products.buy_counts(log, "goods_id")),
+        "category_repurchase_rate": lambda log: products.repurchase_rate(products.buy_counts(log, "category")),
+        "recency_median": lambda log: value.recency_median(value.recency_frequency(log, as_of)),
+        "frequency_median": lambda log: value.frequency_median(value.recency_frequency(log, as_of)),
+        "segment_goods": lambda log: value.segment_goods(log, value.customer_segments(value.recency_frequency(log, as_of))),
+        "segment_categories": lambda log: value.segment_categories(log, value.customer_segments(value.recency_frequency(log, as_of))),
         "segment_share": lambda log: value.segment_share(value.customer_segments(value.recency_frequency(log, as_of))),
         "segment_top_picks": lambda log: value.segment_top_picks(
             log, value.customer_segments(value.recency_frequency(log, as_of))

@@ -44,7 +44,10 @@ def parse_feed(feed: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
     from shoplens.operators.cleaning import window_bounds
 
     lo, hi = window_bounds(period)
-    v = F.try_parse_json(F.col("payload"))
+    # Parsed as the first of two elements, so text after the object makes the whole invalid.
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit(',"end"]')))
+    whole = F.try_variant_get(pair, "$[1]", "string") == "end"
+    v = F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
     df = feed.withColumn("_v", v).withColumns(
         {
             "customer_id": _json_id(F.col("_v"), "customer_id"),

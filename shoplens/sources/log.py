@@ -4,37 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.schema import RAW_COLUMNS, RAW_LOG_SCHEMA
+from shoplens.schema import RAW_COLUMNS
+from shoplens.sources.extract import parse_lines
 
 
 def read_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Load a behavior log.
 
     ``fmt="parquet"`` reads a Parquet table or file and keeps only the five
-    log columns.  ``fmt="csv"`` reads headerless comma-separated files with
-    the fixed schema (never inferred); malformed fields become NULL and are
-    removed later by cleaning.
+    log columns.  ``fmt="csv"`` reads headerless comma-separated files by the
+    rules of ``shoplens.sources.extract``; lines that aren't five valid fields
+    are left out.
     """
     if fmt == "parquet":
         return spark.read.parquet(path).select(*RAW_COLUMNS)
     if fmt == "csv":
-        return (
-            spark.read.schema(RAW_LOG_SCHEMA)
-            .option("header", False)
-            .option("mode", "PERMISSIVE")
-            .csv(path)
-        )
+        lines = parse_lines(spark.read.text(path).withColumnRenamed("value", "line"))
+        return lines.where("reason is null").select(*RAW_COLUMNS)
     raise ValueError(f"unsupported log format: {fmt}")
-
-
-def name_columns(df: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
-    """Give a five-column frame the canonical log names.
-
-    Without ``mapping`` the columns are renamed by position; with it, each
-    canonical name is taken from the mapped source column and cast to the
-    log's type.
-    """
-    if mapping is None:
-        return df.toDF(*RAW_COLUMNS)
-    types = {f.name: f.dataType for f in RAW_LOG_SCHEMA.fields}
-    return df.select(*[df[mapping[c]].cast(types[c]).alias(c) for c in RAW_COLUMNS])

@@ -44,7 +44,7 @@ def test_approx_top_viewed(spark):
     counts = {r["goods_id"]: r["events"] for r in log.where("behavior = 'pv'").groupBy("goods_id").agg(F.count("*").alias("events")).collect()}
     n = sum(counts.values())
     ck = sorted(counts.values(), reverse=True)[19]
-    got = products.approx_top_goods(log, "pv", 20).collect()
+    got = products.top_goods(log, "pv", 20).collect()
     assert len(got) == min(20, len(counts))
     ids = {r["goods_id"] for r in got}
     for r in got:

@@ -45,6 +45,8 @@ def check_by_hand(payload):
 
 # Made-up payloads for the test.
 ODD_PAYLOADS = [
+    '{"customer_id": 1, "goods_id": 2, "category": 3, "behavior": "pv", "tsp": 1511539200} xyz',
+    '{"customer_id": 1, "goods_id": 2, "category": 3, "behavior": "pv", "tsp": 1511539200}, 5',
     '{"customer_id": 1, "goods_id": 2, "category": 3, "behavior": "pv", "tsp": 1511539200}',
     '{"tsp": 1512316800, "behavior": " BUY\\t", "goods_id": "2", "category": 3, "customer_id": "1"}',
     '{"customer_id": 1, "goods_id": 2, "category": 3, "behavior": "\\u0070v", "tsp": 1511539300}',

@@ -2,8 +2,10 @@
 
 import tempfile
 
+from shoplens.operators.cleaning import out_of_window
 from shoplens.plans import jobs
 from shoplens.plans.inputs import clean
+from shoplens.sources.log import read_log
 from tests.compare import normalized
 from tests.conftest import data_dir
 
@@ -31,6 +33,32 @@ def test_import_rerun_adds_nothing(spark):
     assert jobs.quarantined_lines(spark, table).count() == sum(r["rejected_lines"] for r in audit)
 
 
+def test_grown_extract_files_add_their_new_lines(spark, tmp_path):
+    path = str(tmp_path / "behavior_lines.parquet")
+    # Made-up extract lines: two valid ones, then a rejected and another valid one.
+    rows = [("a.csv", 1, "1,2,3,pv,1511539200"), ("a.csv", 2, "1,2,3,buy,1511539300"), ("a.csv", 3, "x"), ("a.csv", 4, "4,5,6,fav,1511539400")]
+    grown = spark.createDataFrame(rows, "source_file string, line_no long, line string")
+    table = str(tmp_path / "imported")
+    grown.where("line_no <= 2").write.parquet(path)
+    assert jobs.import_csv_extract(spark, str(tmp_path), table).count() == 2
+    grown.where("line_no > 2").write.mode("append").parquet(path)
+    for _ in range(2):
+        assert jobs.import_csv_extract(spark, str(tmp_path), table).count() == 3
+        assert [r["line_no"] for r in jobs.quarantined_lines(spark, table).collect()] == [3]
+        assert [tuple(r) for r in jobs.imported_files(spark, table).collect()] == [("a.csv", 3, 1)]
+
+
+def test_csv_log_needs_five_fields(spark, tmp_path):
+    (tmp_path / "log.csv").write_text("1,2,3,pv,1511539200\n1,2,3,pv,1511539200,6\n1,2,3\n")
+    assert [tuple(r) for r in read_log(spark, str(tmp_path / "log.csv"), "csv").collect()] == [(1, 2, 3, "pv", 1511539200)]
+
+
+def test_old_times_use_the_offset_of_the_period(spark):
+    # Made-up row in the summer of 1989, when clocks in the zone were an hour ahead.
+    raw = spark.createDataFrame([(1, 2, 3, "pv", 615000000)], "customer_id long, goods_id long, category long, behavior string, tsp long")
+    assert str(out_of_window(raw).first()["event_ts"]) == "1989-06-28 09:20:00"
+
+
 def test_publish_rfm_segments(spark):
     out = tempfile.mkdtemp(prefix="rfm-")
     d = data_dir("sf0.01")
