@@ -222,7 +222,7 @@ def _report_builders():
         "daily_activity": patterns.daily_activity,
         "behavior_counts": funnel.behavior_counts,
         "daily_conversion": patterns.daily_conversion,
-        "hourly_view_pivot": patterns.hourly_view_pivot,
+        "hourly_view_pivot": patterns.hourly_pivot,
         "daily_change": patterns.daily_change,
         "hourly_activity": patterns.hourly_activity,
         "peak_hours": patterns.peak_hours,

@@ -69,3 +69,10 @@ def test_publish_rfm_segments(spark):
 
     want = reports.recency_frequency(spark, d).join(reports.customer_segments(spark, d), "customer_id")
     assert normalized(got.collect()) == normalized(want.select(*got.columns).collect())
+
+
+def test_export_holds_every_report_with_its_header(spark, tmp_path):
+    written = {r["report"]: r for r in jobs.export_report(spark, data_dir("sf0.001"), str(tmp_path)).collect()}
+    assert set(written) == set(jobs._report_builders())
+    medians = spark.read.option("header", True).csv(written["recency_median"]["path"])
+    assert medians.columns == ["recency_median"] and medians.count() == written["recency_median"]["rows"] == 1
