@@ -9,6 +9,8 @@ so one very active account is spread over many tasks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from shoplens.functions import (
     normalize_behavior,
     with_local_time,
 )
-from shoplens.schema import DEFAULT_PERIOD, RAW_COLUMNS, Period
+from shoplens.schema import CLEAN_COLUMNS, DEFAULT_PERIOD, RAW_COLUMNS, Period
 
 AUDIT_REASONS = ("null_column", "bad_behavior", "duplicate", "out_of_window", "kept")
 
@@ -88,6 +90,20 @@ def clean_log(raw: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
     return with_local_time(kept, period.tz, within=window_bounds(period))
 
 
+def merge_sources(sources: dict[str, DataFrame], period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Each distinct in-period event of all sources once, with a flag per source that holds it.
+
+    ``sources`` maps flag names to valid events with the five log columns.
+    """
+    tagged = [
+        keep_window(rows, period).select(*RAW_COLUMNS, *[F.lit(other == name).alias(other) for other in sources])
+        for name, rows in sources.items()
+    ]
+    merged = reduce(DataFrame.unionByName, tagged).groupBy(*RAW_COLUMNS).agg(*[F.max(name).alias(name) for name in sources])
+    timed = with_local_time(merged, period.tz, within=window_bounds(period))
+    return timed.select(*CLEAN_COLUMNS, *sources)
+
+
 def time_bounds(log: DataFrame) -> DataFrame:
     """One row: the earliest and latest ``event_ts`` (both NULL on an empty log)."""
     return log.agg(F.min("event_ts").alias("min_ts"), F.max("event_ts").alias("max_ts"))

@@ -19,36 +19,34 @@ from shoplens.operators.cleaning import over_clean_log
 ITEMS_PER_SALT = 256
 
 
-def goods_co_purchase(log: DataFrame, min_users: int = 2) -> DataFrame:
-    """Unordered item pairs (``goods_a < goods_b``) with at least ``min_users`` common buyers."""
-    bought = log.where(F.col("behavior") == "buy").select("customer_id", "goods_id").distinct()
-    popular = (
-        bought.groupBy("goods_id")
-        .agg(F.count(F.lit(1)).alias("buyers"))
-        .where(F.col("buyers") >= min_users)
-        .select("goods_id")
-    )
-    candidates = bought.join(popular, "goods_id", "left_semi")
+def shared_pairs(members: DataFrame, group: str, minimum: int) -> DataFrame:
+    """Item pairs (``goods_a < goods_b``) that at least ``minimum`` groups share, with that number as ``shared``.
+
+    ``members`` holds each (``group``, ``goods_id``) once.
+    """
+    popular = members.groupBy("goods_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= minimum).select("goods_id")
+    candidates = members.join(popular, "goods_id", "left_semi")
     sized = candidates.join(
-        candidates.groupBy("customer_id").agg(F.count(F.lit(1)).alias("items")).where(F.col("items") >= 2),
-        "customer_id",
+        candidates.groupBy(group).agg(F.count(F.lit(1)).alias("items")).where(F.col("items") >= 2), group
     ).withColumn("salts", F.ceil(F.col("items") / F.lit(ITEMS_PER_SALT)).cast("int"))
     left = sized.select(
-        "customer_id",
+        group,
         F.col("goods_id").alias("goods_a"),
         F.pmod(F.xxhash64("goods_id"), F.col("salts")).cast("int").alias("salt"),
     )
     right = sized.select(
-        "customer_id",
+        group,
         F.col("goods_id").alias("goods_b"),
         F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"),
     )
-    pairs = left.join(right, ["customer_id", "salt"]).where(F.col("goods_a") < F.col("goods_b"))
-    return (
-        pairs.groupBy("goods_a", "goods_b")
-        .agg(F.count(F.lit(1)).alias("users"))
-        .where(F.col("users") >= min_users)
-    )
+    pairs = left.join(right, [group, "salt"]).where(F.col("goods_a") < F.col("goods_b"))
+    return pairs.groupBy("goods_a", "goods_b").agg(F.count(F.lit(1)).alias("shared")).where(F.col("shared") >= minimum)
+
+
+def goods_co_purchase(log: DataFrame, min_users: int = 2) -> DataFrame:
+    """Unordered item pairs (``goods_a < goods_b``) with at least ``min_users`` common buyers."""
+    bought = log.where(F.col("behavior") == "buy").select("customer_id", "goods_id").distinct()
+    return shared_pairs(bought, "customer_id", min_users).withColumnRenamed("shared", "users")
 
 
 # DuckDB reference SQL for the tests: a plain self join of buyers and items.

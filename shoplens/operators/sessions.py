@@ -33,16 +33,19 @@ def session_blocks(events: DataFrame, gap: int = DEFAULT_GAP) -> DataFrame:
     )
 
 
-def sessions_from_blocks(blocks: DataFrame, gap: int = DEFAULT_GAP, tz: str = DEFAULT_PERIOD.tz) -> DataFrame:
-    """Stitch block summaries into sessions (see the module docstring)."""
+def session_starts(blocks: DataFrame, gap: int = DEFAULT_GAP) -> DataFrame:
+    """Block summaries with ``start_tsp``, the first second of the session that each belongs to."""
     w = Window.partitionBy("customer_id").orderBy("block")
     starts = (F.lag("last_tsp").over(w).isNull()) | (F.col("first_tsp") - F.lag("last_tsp").over(w) > gap)
-    numbered = blocks.withColumn(
-        "session_no",
-        F.sum(starts.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-    )
-    sessions = numbered.groupBy("customer_id", "session_no").agg(
-        F.min("first_tsp").alias("start_tsp"),
+    # First seconds rise with the blocks, so the latest start so far is the current session's.
+    return blocks.withColumn("begins", F.when(starts, F.col("first_tsp"))).withColumn(
+        "start_tsp", F.max("begins").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ).drop("begins")
+
+
+def sessions_from_blocks(blocks: DataFrame, gap: int = DEFAULT_GAP, tz: str = DEFAULT_PERIOD.tz) -> DataFrame:
+    """Stitch block summaries into sessions (see the module docstring)."""
+    sessions = session_starts(blocks, gap).groupBy("customer_id", "start_tsp").agg(
         F.max("last_tsp").alias("end_tsp"),
         F.sum("events").alias("events"),
         F.sum("pv").alias("pv"),
@@ -77,7 +80,7 @@ def session_bounce_rate(log: DataFrame, gap: int = DEFAULT_GAP, tz: str = DEFAUL
 
 # DuckDB reference SQL for the tests: sessions from consecutive-row gaps,
 # independent of the block method above.
-_SESSIONS = """
+NUMBERED_SESSIONS = """
 , ordered AS (
   SELECT *, CASE WHEN tsp - lag(tsp) OVER (PARTITION BY customer_id ORDER BY tsp) <= 1800 THEN 0 ELSE 1 END AS starts
   FROM L)
@@ -85,6 +88,8 @@ _SESSIONS = """
   SELECT *, sum(starts) OVER (PARTITION BY customer_id ORDER BY tsp, starts DESC
                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no
   FROM ordered)
+"""
+_SESSIONS = NUMBERED_SESSIONS + """
 , sessions AS (
   SELECT customer_id, min(event_ts) AS session_start, max(event_ts) AS session_end, count(*) AS events,
          count(*) FILTER (WHERE behavior = 'pv') AS pv, count(*) FILTER (WHERE behavior = 'buy') AS buy

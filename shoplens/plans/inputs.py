@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators.cleaning import clean_log
+from shoplens.operators.orders import clean_orders
 from shoplens.schema import DEFAULT_PERIOD, Period
 from shoplens.sources.log import read_log
 
@@ -33,3 +34,8 @@ def feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "behavior_feed")).select(
         "feed_partition", "feed_offset", "arrival_ts", "msg_key", "payload"
     )
+
+
+def orders(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """The clean, paid order lines of a data folder."""
+    return clean_orders(spark.read.parquet(table_path(data_dir, "order_lines")), period)

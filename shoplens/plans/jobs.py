@@ -10,12 +10,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import clustering, cleaning, cohorts, copurchase, sampling, sequences, sessions, value
-from shoplens.plans.inputs import clean, feed, lines, raw_log
+from shoplens.operators import clustering, cleaning, cohorts, copurchase, propensity, sampling, sequences, sessions, value
+from shoplens.operators import orders as order_reports
+from shoplens.plans.inputs import clean, feed, lines, orders, raw_log
 from shoplens.plans.outputs import default_output
 from shoplens.schema import CLEAN_COLUMNS, DEFAULT_PERIOD, Period
 from shoplens.sources import extract
 from shoplens.sources.feed import feed_lateness as feed_health
+from shoplens.sources.feed import parse_feed, valid_events
 from shoplens.sources.tables import publish_table, read_table
 
 
@@ -23,8 +25,7 @@ from shoplens.sources.tables import publish_table, read_table
 
 def read_clean_table(spark: SparkSession, table_dir: str, version: int | None = None) -> DataFrame:
     """A published clean log with its columns in canonical order and types."""
-    df = read_table(spark, table_dir, version)
-    return df.withColumn("event_date", F.col("event_date").cast("date")).select(*CLEAN_COLUMNS)
+    return read_table(spark, table_dir, version).select(*CLEAN_COLUMNS)
 
 
 def load_clean_log(
@@ -87,11 +88,54 @@ def publish_rfm_segments(
     segs = value.with_segments(rf, row["r_cut"], row["f_cut"]) if row["users"] else rf.withColumn(
         "segment", F.lit(None).cast("string")
     )
-    v_rf = publish_table(rf.select("customer_id", "recency_hours", "frequency"), f"{out_dir}/recency_frequency")
-    v_seg = publish_table(segs.select("customer_id", "segment"), f"{out_dir}/segments")
-    return read_table(spark, f"{out_dir}/recency_frequency", v_rf).join(
-        read_table(spark, f"{out_dir}/segments", v_seg), "customer_id"
-    ).select("customer_id", "recency_hours", "frequency", "segment")
+    publish_table(rf.select("customer_id", "recency_hours", "frequency"), f"{out_dir}/recency_frequency")
+    publish_table(segs.select("customer_id", "segment"), f"{out_dir}/segments")
+    return segs.select("customer_id", "recency_hours", "frequency", "segment")
+
+
+# Orders -----------------------------------------------------------------------------
+
+def load_clean_orders(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Publish the clean, paid order lines partitioned by ``order_date``, and return them."""
+    table_dir = table_dir or default_output(spark, "clean_orders", data_dir)
+    return read_table(spark, table_dir, publish_table(orders(spark, data_dir), table_dir, ("order_date",)))
+
+
+def publish_rfm_value(spark: SparkSession, data_dir: str, out_dir: str | None = None, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Publish each buyer's recency, frequency and spending with their value flags.
+
+    The three medians behind the flags are published beside the ``profile`` as ``cuts``.
+    """
+    out_dir = out_dir or default_output(spark, "rfm_value", data_dir)
+    measures = order_reports.buyer_value(orders(spark, data_dir, period), period.as_of).checkpoint()
+    cuts = order_reports.value_cuts(measures)
+    publish_table(cuts.withColumn("as_of", F.lit(period.as_of)), f"{out_dir}/cuts")
+    profile = order_reports.with_value_flags(measures, cuts.first().asDict())
+    return read_table(spark, f"{out_dir}/profile", publish_table(profile, f"{out_dir}/profile"))
+
+
+# All sources in one log ---------------------------------------------------------------
+
+def consolidate_clean_log(spark: SparkSession, data_dir: str, table_dir: str | None = None, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Merge the log, the extract files and the feed; publish each event once with its sources."""
+    table_dir = table_dir or default_output(spark, "consolidated_log", data_dir)
+    typed = extract.parse_lines(lines(spark, data_dir)).where("reason is null")
+    messages = valid_events(parse_feed(feed(spark, data_dir), period), period)
+    merged = cleaning.merge_sources(
+        {"in_log": cleaning.enforce_contract(raw_log(spark, data_dir)), "in_lines": typed, "in_feed": messages}, period
+    )
+    return read_table(spark, table_dir, publish_table(merged, table_dir, ("event_date",)))
+
+
+# Purchase propensity --------------------------------------------------------------------
+
+def purchase_propensity(spark: SparkSession, data_dir: str, out_dir: str | None = None, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Score users by how likely they buy on the next day; publish scores and the backtest's accuracy."""
+    out_dir = out_dir or default_output(spark, "purchase_propensity", data_dir)
+    log = clean(spark, data_dir, period).checkpoint()
+    scores, accuracy = propensity.next_day_scores(log, period)
+    publish_table(accuracy, f"{out_dir}/accuracy")
+    return read_table(spark, f"{out_dir}/scores", publish_table(scores, f"{out_dir}/scores"))
 
 
 # Extract files --------------------------------------------------------------------

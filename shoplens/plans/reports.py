@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import cleaning, funnel, patterns, products, traffic, value
-from shoplens.plans.inputs import clean, raw_log
+from shoplens.operators import cleaning, funnel, journeys, patterns, products, sequences, traffic, value
+from shoplens.operators import orders as order_reports
+from shoplens.plans.inputs import clean, orders, raw_log
 from shoplens.schema import DEFAULT_PERIOD
 
 
@@ -267,3 +268,35 @@ def recency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def growth_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return value.growth_scorecard(clean(spark, data_dir), DEFAULT_PERIOD.as_of)
+
+
+# Journeys -------------------------------------------------------------------------
+
+def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.session_funnel(clean(spark, data_dir))
+
+
+def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.abandoned_carts(clean(spark, data_dir), DEFAULT_PERIOD)
+
+
+def purchase_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.purchase_paths(clean(spark, data_dir))
+
+
+def search_effort(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.search_effort(clean(spark, data_dir))
+
+
+def promotion_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.promotion_effect(clean(spark, data_dir))
+
+
+# Orders ---------------------------------------------------------------------------
+
+def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_reports.daily_revenue(orders(spark, data_dir))
+
+
+def basket_rules(spark: SparkSession, data_dir: str, min_baskets: int = 2) -> DataFrame:
+    return order_reports.basket_rules(orders(spark, data_dir), min_baskets)

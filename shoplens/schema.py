@@ -23,6 +23,9 @@ RAW_LOG_SCHEMA = T.StructType(
 TIME_COLUMNS = ("event_ts", "event_date", "event_time", "event_hour")
 CLEAN_COLUMNS = RAW_COLUMNS + TIME_COLUMNS
 
+# Item lines of orders; prices are in fen (1/100 yuan).
+ORDER_COLUMNS = ("order_id", "line_no", "customer_id", "goods_id", "quantity", "unit_price", "status", "tsp")
+
 # Raw lines of comma-separated extract files.
 LINES_SCHEMA = T.StructType(
     [

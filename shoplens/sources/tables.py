@@ -8,10 +8,12 @@ Old versions stay until an operator removes them.
 
 from __future__ import annotations
 
+import json
 import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 VERSION_COLUMN = "version"
 
@@ -32,11 +34,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def _ledger(path: str) -> str:
+    return f"{path}_versions"
+
+
 def publish_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> int:
     """Write ``df`` as the newest version of the table at ``path``.
 
     Returns the version number.  Rows are partitioned by ``partition_by``
-    inside the version, so date filters prune files.
+    inside the version, so date filters prune files.  The version is entered
+    with its schema in ``<path>_versions`` once its rows are written, so
+    readers never see half a version, and a version may be empty.
     """
     version = time.time_ns() // 1_000
     (
@@ -45,25 +53,19 @@ def publish_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ())
         .partitionBy(VERSION_COLUMN, *partition_by)
         .parquet(path)
     )
+    entry = df.sparkSession.range(1).select(F.lit(version).alias(VERSION_COLUMN), F.lit(df.schema.json()).alias("schema"))
+    entry.write.mode("append").parquet(_ledger(path))
     return version
 
 
-def latest_version(spark: SparkSession, path: str) -> int | None:
-    """The newest committed version of a table, or None when it has none."""
-    try:
-        row = spark.read.parquet(path).agg(F.max(VERSION_COLUMN)).first()
-    except Exception as exc:  # a missing table folder
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-    return None if row is None else row[0]
-
-
 def read_table(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
     """The rows of the newest (or a given) version, without the version column."""
-    if version is None:
-        version = latest_version(spark, path)
-        if version is None:
-            raise FileNotFoundError(f"no published version under {path}")
-    df = spark.read.parquet(path)
-    return df.where(F.col(VERSION_COLUMN) == version).drop(VERSION_COLUMN)
+    versions = spark.read.schema(f"{VERSION_COLUMN} long, schema string").parquet(_ledger(path))
+    if version is not None:
+        versions = versions.where(F.col(VERSION_COLUMN) == version)
+    entry = versions.orderBy(F.desc(VERSION_COLUMN)).first()
+    if entry is None:
+        raise FileNotFoundError(f"no published version under {path}")
+    schema = T.StructType.fromJson(json.loads(entry["schema"]))
+    df = spark.read.schema(T.StructType([*schema, T.StructField(VERSION_COLUMN, T.LongType())])).parquet(path)
+    return df.where(F.col(VERSION_COLUMN) == entry[VERSION_COLUMN]).select(*schema.names)

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("behavior_log", "behavior_lines", "behavior_feed")
+TABLES = ("behavior_log", "behavior_lines", "behavior_feed", "order_lines")
 
 
 def duckdb_rows(folder: str, sql: str):
