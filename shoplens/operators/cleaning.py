@@ -45,7 +45,8 @@ def non_null_counts(raw: DataFrame) -> DataFrame:
 def enforce_contract(raw: DataFrame) -> DataFrame:
     """Normalize ``behavior``; drop rows with a NULL column or an unknown behavior."""
     df = raw.withColumn("behavior", normalize_behavior("behavior"))
-    return df.dropna(subset=list(RAW_COLUMNS)).where(is_behavior("behavior"))
+    # Spelled out column by column, the conditions reach the scan and equal those that joins add.
+    return df.where(" and ".join(f"{c} is not null" for c in RAW_COLUMNS)).where(is_behavior("behavior"))
 
 
 def drop_duplicates(df: DataFrame) -> DataFrame:

@@ -1,13 +1,12 @@
 """Item recommendations from implicit feedback.
 
-A user's interest in a category is the weighted sum of their actions in it;
-an item's appeal within its category is the weighted sum of everyone's
-actions on it.  Each user is offered the best items of their strongest
-categories, minus what they already bought, ranked by interest times appeal.
-
-Every step has a bounded fan-out: at most ``top_categories`` categories per
-user and ``items_per_category`` items per category, so candidates per user
-are bounded and no user-by-item product is ever formed.
+A user is offered the items they viewed, favorited or carted without buying,
+and the store's bestsellers.  Both kinds get one score: the share of users who
+bought the item, plus the user's own weighted actions on it.
+
+Everyone needs ``k`` bestsellers that they haven't bought, so each user meets
+as many of them as ``k`` and their own purchases together; no product of all
+users and items is formed.
 """
 
 from __future__ import annotations
@@ -15,46 +14,40 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Weight of each action as a signal of interest (stronger intent counts more).
-BEHAVIOR_WEIGHTS = {"pv": 1.0, "fav": 2.0, "cart": 3.0, "buy": 4.0}
+from shoplens.functions import ratio
+from shoplens.operators.products import top_k
 
-# Largest candidate-item table sent whole to every task; beyond it the join shuffles.
-BROADCAST_ROW_LIMIT = 1_000_000
+# Weight of each action that shows interest in an item not bought yet.
+INTEREST_WEIGHTS = {"pv": 1.0, "fav": 2.0, "cart": 3.0}
 
+# What one view adds to the score.  Held-out purchases changed little from 0.01 to 0.03.
+INTEREST_SCORE = 0.02
 
-def _weight() -> Column:
-    expr = None
-    for b, w in BEHAVIOR_WEIGHTS.items():
-        expr = F.when(F.col("behavior") == b, w) if expr is None else expr.when(F.col("behavior") == b, w)
-    return expr.otherwise(0.0)
 
+def _interest() -> Column:
+    return F.sum(sum(F.when(F.col("behavior") == b, w).otherwise(0.0) for b, w in INTEREST_WEIGHTS.items()))
 
-def _top(df: DataFrame, group: str, score: str, tie: str, n: int, name: str) -> DataFrame:
-    w = Window.partitionBy(group).orderBy(F.desc(score), F.asc(tie))
-    return df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= n)
 
+def item_recommendations(log: DataFrame, k: int = 10) -> DataFrame:
+    """Per user, the best ``k`` items not bought yet: ``customer_id``, ``goods_id``, ``category``, ``score``, ``rank``.
 
-def item_recommendations(
-    log: DataFrame, k: int = 10, top_categories: int = 3, items_per_category: int = 20
-) -> DataFrame:
-    """Per user, up to ``k`` items: ``customer_id``, ``goods_id``, ``category``, ``score``, ``rank``."""
-    weighted = log.withColumn("w", _weight())
-    interest = _top(
-        weighted.groupBy("customer_id", "category").agg(F.sum("w").alias("interest")),
-        "customer_id", "interest", "category", top_categories, "category_rank",
-    )
-    appeal = _top(
-        weighted.groupBy("category", "goods_id").agg(F.sum("w").alias("appeal")),
-        "category", "appeal", "goods_id", items_per_category, "item_rank",
-    ).select("category", "goods_id", "appeal")
-    if appeal.count() <= BROADCAST_ROW_LIMIT:
-        appeal = F.broadcast(appeal)
-    candidates = interest.join(appeal, "category")
-    bought = log.where(F.col("behavior") == "buy").select("customer_id", "goods_id").distinct()
-    fresh = candidates.join(bought, ["customer_id", "goods_id"], "left_anti")
-    scored = fresh.groupBy("customer_id", "goods_id").agg(
-        F.max_by("category", F.col("interest") * F.col("appeal")).alias("category"),
-        F.max(F.col("interest") * F.col("appeal")).alias("score"),
+    An item under several categories is shown with the smallest one.
+    """
+    is_buy = F.col("behavior") == "buy"
+    pair = ["customer_id", "goods_id"]
+    own = log.groupBy(*pair).agg(_interest().alias("interest"), F.max(is_buy).alias("bought"))
+    items = log.groupBy("goods_id").agg(F.min("category").alias("category"), F.count_if(is_buy).alias("buys"))
+    users = own.groupBy("customer_id").agg(F.count_if("bought").alias("owned"))
+    # The longest purchase history tells how many bestsellers anyone can need.
+    longest = users.agg(F.max("owned")).first()[0] or 0
+    bestsellers = top_k(items, "goods_id", "buys", k + longest).select("goods_id", "rank")
+    offered = users.select("customer_id", F.explode(F.sequence(F.lit(1), (F.col("owned") + k).cast("int"))).alias("rank"))
+    offered = offered.join(bestsellers, "rank").select(*pair, F.lit(0.0).alias("interest"), F.lit(False).alias("bought"))
+    candidates = own.unionByName(offered).groupBy(*pair).agg(F.sum("interest").alias("interest"), F.max("bought").alias("bought"))
+    everyone = users.agg(F.count(F.lit(1))).scalar()
+    scored = candidates.where(~F.col("bought")).join(items, "goods_id").withColumn(
+        "score", ratio(F.col("buys"), everyone) + INTEREST_SCORE * F.col("interest")
     )
-    ranked = _top(scored, "customer_id", "score", "goods_id", k, "rank")
-    return ranked.select("customer_id", "goods_id", "category", "score", F.col("rank").cast("int").alias("rank"))
+    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "goods_id")
+    ranked = scored.withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= k)
+    return ranked.select("customer_id", "goods_id", "category", "score", "rank")

@@ -75,8 +75,11 @@ def segment_label(recency: Column, frequency: Column, r_cut: Column, f_cut: Colu
 
 def with_segments(rf: DataFrame, r_cut: float | None = None, f_cut: float | None = None) -> DataFrame:
     """``rf`` plus its ``segment``; a cut left as None is the exact median."""
-    r = F.lit(r_cut) if r_cut is not None else recency_median(rf).scalar()
-    f = F.lit(f_cut) if f_cut is not None else frequency_median(rf).scalar()
+    # Both medians come from one subquery, which shares its per-user rows with ``rf``.
+    medians = F.struct(F.median("recency_hours").cast("double").alias("r"), F.median("frequency").cast("double").alias("f"))
+    cuts = rf.agg(medians.alias("cuts")).scalar()
+    r = F.lit(r_cut) if r_cut is not None else cuts["r"]
+    f = F.lit(f_cut) if f_cut is not None else cuts["f"]
     return rf.withColumn("segment", segment_label(F.col("recency_hours"), F.col("frequency"), r, f))
 
 
@@ -126,13 +129,13 @@ def _member_buys(log: DataFrame, segments: DataFrame, segment: str, key: str) ->
 
 
 def segment_goods(log: DataFrame, segments: DataFrame, segment: str = "key_value") -> DataFrame:
-    """Purchases per item by members of one segment, largest first, no limit."""
-    return _member_buys(log, segments, segment, "goods_id").orderBy(F.desc("buy_times"), "goods_id")
+    """Purchases per item by members of one segment, no limit."""
+    return _member_buys(log, segments, segment, "goods_id")
 
 
 def segment_categories(log: DataFrame, segments: DataFrame, segment: str = "key_value") -> DataFrame:
-    """Purchases per category by members of one segment, largest first."""
-    return _member_buys(log, segments, segment, "category").orderBy(F.desc("buy_times"), "category")
+    """Purchases per category by members of one segment."""
+    return _member_buys(log, segments, segment, "category")
 
 
 def segment_top_picks(log: DataFrame, segments: DataFrame, segment: str = "key_value", k: int = 3) -> DataFrame:
@@ -212,50 +215,50 @@ def growth_scorecard(log: DataFrame, as_of: str = DEFAULT_PERIOD.as_of) -> DataF
 
     Acquisition (bounce), activation (buy share, view to intent), retention
     (key and general tier shares) and revenue (visitor conversion, item and
-    category repurchase).  Each metric is a one-row aggregate; the rows are
-    unioned, never joined.
+    category repurchase).  One row per user gives all but the repurchase rates,
+    which come from one pass over the purchases.
     """
-    from shoplens.operators.products import buy_counts, repurchase_rate
-    from shoplens.operators.traffic import user_flags
-
-    def row(stage: str, metric: str, df: DataFrame, value: Column) -> DataFrame:
-        return df.select(F.lit(stage).alias("stage"), F.lit(metric).alias("metric"), value.cast("double").alias("value"))
-
-    flags = user_flags(log)
-    engaged = F.col("has_fav") | F.col("has_cart") | F.col("has_buy")
-    users = flags.agg(
-        F.count(F.lit(1)).alias("users"),
-        F.count_if(~engaged).alias("bounced"),
-        F.count_if("has_pv").alias("pv_users"),
-        F.count_if("has_buy").alias("buy_users"),
-    )
-    events = log.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("behavior") == "pv").alias("pv"),
-        F.count_if(F.col("behavior").isin("fav", "cart")).alias("intent"),
-        F.count_if(F.col("behavior") == "buy").alias("buy"),
+    def rows(one_row: DataFrame, metrics: dict[tuple[str, str], Column]) -> DataFrame:
+        listed = [
+            F.struct(F.lit(stage).alias("stage"), F.lit(metric).alias("metric"), value.alias("value"))
+            for (stage, metric), value in metrics.items()
+        ]
+        return one_row.select(F.explode(F.array(*listed)).alias("m")).select("m.*")
+
+    per_user = log.groupBy("customer_id").agg(
+        F.timestamp_diff("HOUR", F.max("event_ts"), wall_clock(as_of)).cast("bigint").alias("recency_hours"),
+        F.count(F.lit(1)).alias("frequency"),
+        *[F.count_if(F.col("behavior") == b).alias(b) for b in BEHAVIORS],
     )
-    segs = with_segments(recency_frequency(log, as_of)).agg(
+    intent = F.col("fav") + F.col("cart")
+    totals = with_segments(per_user).agg(
         F.count(F.lit(1)).alias("users"),
-        F.count_if(F.col("segment").isin("key_value", "key_retain")).alias("key"),
-        F.count_if(F.col("segment").isin("general_develop", "general_winback")).alias("general"),
+        F.count_if(intent + F.col("buy") == 0).alias("bounced"),
+        F.count_if(F.col("pv") > 0).alias("viewers"),
+        F.count_if(F.col("buy") > 0).alias("buyers"),
+        F.sum("frequency").alias("events"),
+        F.sum("pv").alias("pv"),
+        F.sum(intent).alias("intent"),
+        F.sum("buy").alias("buy"),
+        *[F.count_if(_tier() == tier).alias(tier) for tier in ("key", "general")],
     )
-    goods = repurchase_rate(buy_counts(log, "goods_id"))
-    cats = repurchase_rate(buy_counts(log, "category"))
-    parts = [
-        row("acquisition", "bounce_rate", users, ratio("bounced", "users")),
-        row("activation", "buy_share", events, ratio("buy", "rows")),
-        row("activation", "pv_to_intent", events, ratio("intent", "pv")),
-        row("retention", "key_share", segs, ratio("key", "users")),
-        row("retention", "general_share", segs, ratio("general", "users")),
-        row("revenue", "visitor_conversion", users, ratio("buy_users", "pv_users")),
-        row("revenue", "goods_repurchase_rate", goods, F.col("repurchase_rate")),
-        row("revenue", "category_repurchase_rate", cats, F.col("repurchase_rate")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    bought = log.where(F.col("behavior") == "buy").groupingSets([["goods_id"], ["category"]], "goods_id", "category")
+    counts = bought.agg(F.grouping("category").alias("is_item"), F.count(F.lit(1)).alias("n"))
+    repeated = counts.agg(*[
+        ratio(F.count_if((F.col("is_item") == i) & (F.col("n") > 1)), F.count_if(F.col("is_item") == i)).alias(name)
+        for name, i in (("goods", 1), ("category", 0))
+    ])
+    return rows(totals, {
+        ("acquisition", "bounce_rate"): ratio("bounced", "users"),
+        ("activation", "buy_share"): ratio("buy", "events"),
+        ("activation", "pv_to_intent"): ratio("intent", "pv"),
+        ("retention", "key_share"): ratio("key", "users"),
+        ("retention", "general_share"): ratio("general", "users"),
+        ("revenue", "visitor_conversion"): ratio("buyers", "viewers"),
+    }).unionByName(rows(repeated, {
+        ("revenue", "goods_repurchase_rate"): F.col("goods"),
+        ("revenue", "category_repurchase_rate"): F.col("category"),
+    }))
 
 
 # DuckDB reference SQL for the tests (see ``cleaning.over_clean_log``).  Whole

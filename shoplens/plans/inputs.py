@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators.cleaning import clean_log
+from shoplens.operators.cleaning import clean_log, keep_window
 from shoplens.operators.orders import clean_orders
-from shoplens.schema import DEFAULT_PERIOD, Period
+from shoplens.schema import CLEAN_COLUMNS, DEFAULT_PERIOD, Period
 from shoplens.sources.log import read_log
+from shoplens.sources.tables import read_table
+
+CLEAN_LOG_SETTING = "spark.shoplens.clean.log"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,7 +23,14 @@ def raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """The clean log of a data folder (a lazy plan, recomputed per action)."""
+    """The clean log of a data folder.
+
+    With ``spark.shoplens.clean.log`` set to the path of a table that ``load_clean_log``
+    published, its rows are read.  Otherwise the raw log is cleaned in each query.
+    """
+    published = spark.conf.get(CLEAN_LOG_SETTING, None)
+    if published:
+        return keep_window(read_table(spark, published), period).select(*CLEAN_COLUMNS)
     return clean_log(raw_log(spark, data_dir), period)
 
 

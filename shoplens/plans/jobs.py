@@ -6,7 +6,6 @@ writes a new version and readers see only the newest one.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +17,7 @@ from shoplens.schema import CLEAN_COLUMNS, DEFAULT_PERIOD, Period
 from shoplens.sources import extract
 from shoplens.sources.feed import feed_lateness as feed_health
 from shoplens.sources.feed import parse_feed, valid_events
-from shoplens.sources.tables import publish_table, read_table
+from shoplens.sources.tables import publish_table, read_table, table_or_nothing
 
 
 # The clean log ------------------------------------------------------------------
@@ -168,29 +167,19 @@ def import_csv_extract(spark: SparkSession, data_dir: str, table_dir: str | None
     return imported_rows(spark, table_dir)
 
 
-def _table_or_nothing(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The table at ``path``, or no rows before its first load."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def imported_rows(spark: SparkSession, table_dir: str) -> DataFrame:
     """Valid imported rows with the raw log's five columns and their origin."""
-    return _table_or_nothing(spark, f"{table_dir}/valid", VALID_LINE)
+    return table_or_nothing(spark, f"{table_dir}/valid", VALID_LINE)
 
 
 def quarantined_lines(spark: SparkSession, table_dir: str) -> DataFrame:
     """Rejected imported lines with their reason."""
-    return _table_or_nothing(spark, f"{table_dir}/rejected", REJECTED_LINE)
+    return table_or_nothing(spark, f"{table_dir}/rejected", REJECTED_LINE)
 
 
 def imported_files(spark: SparkSession, table_dir: str) -> DataFrame:
     """Valid and rejected lines loaded from each file so far."""
-    loads = _table_or_nothing(spark, f"{table_dir}/files", FILE_LINES)
+    loads = table_or_nothing(spark, f"{table_dir}/files", FILE_LINES)
     return loads.groupBy("source_file").agg(F.sum("valid_lines").alias("valid_lines"), F.sum("rejected_lines").alias("rejected_lines"))
 
 

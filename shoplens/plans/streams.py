@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.plans.outputs import default_checkpoint, default_output
+from shoplens.sources.tables import table_or_nothing
 from shoplens.streaming.feed import (
     BATCH_ID,
     LIVE_AGGREGATES,
+    QUARANTINE_SCHEMA,
     IngestPaths,
     events_stream,
     latest_rows,
@@ -45,7 +47,7 @@ def ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the feed and return the invalid messages with their reasons."""
-    return spark.read.parquet(_ingest(spark, data_dir).quarantine)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(_ingest(spark, data_dir).quarantine)
 
 
 def _live(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,13 +57,8 @@ def _live(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     events = events_stream(spark, paths.events)
     query = start_live_aggregate(events, agg, updates, default_checkpoint(spark, f"live_{name}", data_dir))
     query.awaitTermination()
-    try:
-        log = spark.read.parquet(updates)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-        schema = agg.aggregate(events).schema.add(BATCH_ID, "bigint")
-        log = spark.createDataFrame([], schema)
+    schema = agg.aggregate(read_events(spark, paths.events)).schema.add(BATCH_ID, "long")
+    log = table_or_nothing(spark, updates, schema)
     return agg.result(latest_rows(log, agg.keys))
 
 

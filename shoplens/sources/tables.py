@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,3 +70,13 @@ def read_table(spark: SparkSession, path: str, version: int | None = None) -> Da
     schema = T.StructType.fromJson(json.loads(entry["schema"]))
     df = spark.read.schema(T.StructType([*schema, T.StructField(VERSION_COLUMN, T.LongType())])).parquet(path)
     return df.where(F.col(VERSION_COLUMN) == entry[VERSION_COLUMN]).select(*schema.names)
+
+
+def table_or_nothing(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+    """The table at ``path``, or no rows before its first load."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

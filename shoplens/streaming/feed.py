@@ -27,11 +27,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens.functions import local_time
 from shoplens.operators.products import top_k
 from shoplens.operators.sessions import DEFAULT_GAP, sessions_from_blocks
-from shoplens.schema import CLEAN_COLUMNS, DEFAULT_PERIOD, FEED_SCHEMA, RAW_COLUMNS, Period
+from shoplens.schema import CLEAN_COLUMNS, DEFAULT_PERIOD, FEED_SCHEMA, RAW_COLUMNS, RAW_LOG_SCHEMA, Period
 from shoplens.sources.feed import invalid_messages, parse_feed, valid_events
 
 BATCH_ID = "batch_id"
@@ -95,27 +96,24 @@ def start_ingest(feed_stream: DataFrame, paths: IngestPaths, period: Period = DE
     return [events, rejected]
 
 
+EVENTS_SCHEMA = T.StructType([
+    *RAW_LOG_SCHEMA,
+    T.StructField("event_ts", T.TimestampNTZType()),
+    T.StructField("event_time", T.StringType()),
+    T.StructField("event_hour", T.IntegerType()),
+    T.StructField("event_date", T.DateType()),
+])
+QUARANTINE_SCHEMA = "feed_partition int, feed_offset long, reason string"
+
+
 def read_events(spark: SparkSession, events_dir: str) -> DataFrame:
     """The clean event table written by ingestion (committed files only)."""
-    df = spark.read.parquet(events_dir)
-    return df.withColumn("event_date", F.col("event_date").cast("date")).select(*CLEAN_COLUMNS)
+    return spark.read.schema(EVENTS_SCHEMA).parquet(events_dir).select(*CLEAN_COLUMNS)
 
 
 def events_stream(spark: SparkSession, events_dir: str) -> DataFrame:
     """The clean event table as a stream of newly committed events."""
-    from shoplens.schema import RAW_LOG_SCHEMA
-    from pyspark.sql import types as T
-
-    schema = T.StructType(
-        list(RAW_LOG_SCHEMA.fields)
-        + [
-            T.StructField("event_ts", T.TimestampNTZType()),
-            T.StructField("event_time", T.StringType()),
-            T.StructField("event_hour", T.IntegerType()),
-            T.StructField("event_date", T.DateType()),
-        ]
-    )
-    return spark.readStream.schema(schema).parquet(events_dir)
+    return spark.readStream.schema(EVENTS_SCHEMA).parquet(events_dir)
 
 
 # Live aggregates -----------------------------------------------------------------------

@@ -1,5 +1,7 @@
 """Physical plans: built-in expressions only, filters reach the scan, no cartesian products."""
 
+import re
+
 import pytest
 
 from shoplens.plans import jobs, reports
@@ -35,3 +37,15 @@ def test_plan_shape(spark, job):
 def test_top_k_is_not_a_global_sort(spark):
     plan = _plan(reports.top_viewed_goods(spark, data_dir("sf0.001")))
     assert "TakeOrderedAndProject" in plan
+
+
+@pytest.mark.parametrize("job, scans", [(reports.segment_goods, 2), (reports.growth_scorecard, 3), (jobs.ordered_item_funnel, 1)], ids=lambda v: getattr(v, "__name__", v))
+def test_log_is_scanned_few_times(spark, job, scans):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().explainString(
+            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        )
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.M)) <= scans

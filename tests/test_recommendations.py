@@ -1,45 +1,35 @@
-"""Recommendations against a direct computation of the same scoring rule."""
+"""Recommendations: complete lists of unbought items that foresee purchases better than bestsellers do."""
 
-from collections import defaultdict
+from pyspark.sql import functions as F
 
-from shoplens.operators.recommend import BEHAVIOR_WEIGHTS, item_recommendations
+from shoplens.operators.products import top_goods
+from shoplens.operators.recommend import item_recommendations
 from shoplens.plans.inputs import clean
 from tests.conftest import data_dir
 
 
-def by_hand(rows, k=10, top_categories=3, items_per_category=20):
-    interest = defaultdict(float)
-    appeal = defaultdict(float)
-    bought = set()
-    for r in rows:
-        w = BEHAVIOR_WEIGHTS[r["behavior"]]
-        interest[(r["customer_id"], r["category"])] += w
-        appeal[(r["category"], r["goods_id"])] += w
-        if r["behavior"] == "buy":
-            bought.add((r["customer_id"], r["goods_id"]))
-    cats = defaultdict(list)
-    for (u, c), v in interest.items():
-        cats[u].append((-v, c))
-    items = defaultdict(list)
-    for (c, g), v in appeal.items():
-        items[c].append((-v, g))
-    top_items = {c: sorted(v)[:items_per_category] for c, v in items.items()}
-    out = {}
-    for u, cs in cats.items():
-        best = {}
-        for neg_i, c in sorted(cs)[:top_categories]:
-            for neg_a, g in top_items[c]:
-                if (u, g) in bought:
-                    continue
-                s = neg_i * neg_a
-                best[g] = max(best.get(g, 0.0), s)
-        ranked = sorted(best.items(), key=lambda x: (-x[1], x[0]))[:k]
-        for i, (g, s) in enumerate(ranked, 1):
-            out[(u, g)] = (round(s, 6), i)
-    return out
+def test_everyone_gets_unbought_items(spark):
+    log = clean(spark, data_dir("sf0.001"))
+    bought = {}
+    for r in log.collect():
+        bought.setdefault(r["customer_id"], set()).update([r["goods_id"]] if r["behavior"] == "buy" else [])
+    items = log.select("goods_id").distinct().count()
+    got = {}
+    for r in item_recommendations(log).collect():
+        got.setdefault(r["customer_id"], []).append((r["rank"], r["goods_id"]))
+    assert set(got) == set(bought)
+    for user, offers in got.items():
+        goods = {g for _, g in offers}
+        assert len(goods) == len(offers) == min(10, items - len(bought[user])) and not goods & bought[user]
+        assert sorted(rank for rank, _ in offers) == list(range(1, len(offers) + 1))
 
 
-def test_recommendations_match_rule(spark):
-    log = clean(spark, data_dir("sf0.001"))
-    got = {(r["customer_id"], r["goods_id"]): (round(r["score"], 6), r["rank"]) for r in item_recommendations(log).collect()}
-    assert got == by_hand(log.collect())
+def test_held_out_purchases_beat_bestsellers(spark):
+    log = clean(spark, data_dir("sf0.1")).checkpoint()
+    known, later = log.where("event_date < '2017-12-03'"), log.where("event_date >= '2017-12-03' and behavior = 'buy'")
+    pair = ["customer_id", "goods_id"]
+    users = known.select("customer_id").distinct()
+    fresh = later.select(*pair).distinct().join(known.where("behavior = 'buy'"), pair, "left_anti").join(users, "customer_id", "left_semi")
+    offered = fresh.join(item_recommendations(known), pair, "left_semi").count()
+    popular = fresh.join(F.broadcast(top_goods(known, "buy", 10)), "goods_id", "left_semi").count()
+    assert offered > popular > 0, (offered, popular)
