@@ -76,3 +76,15 @@ def test_export_holds_every_report_with_its_header(spark, tmp_path):
     assert set(written) == set(jobs._report_builders())
     medians = spark.read.option("header", True).csv(written["recency_median"]["path"])
     assert medians.columns == ["recency_median"] and medians.count() == written["recency_median"]["rows"] == 1
+
+
+def test_reports_read_the_published_log_when_it_is_set(spark, tmp_path):
+    d, table = data_dir("sf0.001"), str(tmp_path / "log")
+    want = normalized(clean(spark, d).collect())
+    jobs.load_clean_log(spark, d, table)
+    spark.conf.set("spark.shoplens.clean.log", table)
+    try:
+        published = clean(spark, "no such folder")
+        assert normalized(published.collect()) == want
+    finally:
+        spark.conf.unset("spark.shoplens.clean.log")
