@@ -23,6 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,9 +69,10 @@ def decode(ids: np.ndarray, content: bytes) -> bytes:
 class _Bundle:
     """Documents of one task with their distinct words in hash order."""
 
-    def __init__(self, docs: list[int], texts: list[str | None]):
+    def __init__(self, number: int, docs: list[int], texts: list[str | None]):
         self.docs = np.array(docs, dtype=np.int64)
-        self.key = hashlib.sha256(self.docs.tobytes()).hexdigest()
+        # The place tells bundles of repeated rows apart; the checksum shows whether both readings agree.
+        self.key = f"{TaskContext.get().partitionId()}-{number}-{hashlib.sha256(self.docs.tobytes()).hexdigest()}"
         hashes, counts, known = [], [], {}
         for _, run in chunks(texts):
             cp = code_points(run)
@@ -105,17 +107,17 @@ class _Bundle:
 
 
 def _bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[_Bundle]:
-    docs, texts, size = [], [], 0
+    number, docs, texts, size = 0, [], [], 0
     for batch in batches:
         for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
             docs.append(doc)
             texts.append(text)
             size += len(text or "") + 1
             if size >= BUNDLE_CHARS:
-                yield _Bundle(docs, texts)
-                docs, texts, size = [], [], 0
+                yield _Bundle(number, docs, texts)
+                number, docs, texts, size = number + 1, [], [], 0
     if docs:
-        yield _Bundle(docs, texts)
+        yield _Bundle(number, docs, texts)
 
 
 def encode_documents(docs: DataFrame, ranks_file: str) -> DataFrame:
@@ -124,7 +126,8 @@ def encode_documents(docs: DataFrame, ranks_file: str) -> DataFrame:
     ``docs`` needs an integer ``doc_id`` and ``text``, and must come from a
     table, as it is read twice in the same parts.  Returns doc_id, ids
     (little-endian unsigned 32-bit integers) and decoded (bytes).  NULL counts
-    as empty; empty texts have no ids.
+    as empty; empty texts have no ids.  Repeated rows are all returned; rows
+    without a doc_id are left out.
     """
     with open(ranks_file, "rb") as file:
         content = file.read()

@@ -83,6 +83,13 @@ def test_byte_pairs_match_the_tokenizer_and_round_trip(docs, nothing):
     assert byte_pairs.encode_documents(nothing, path).count() == 0
 
 
+def test_byte_pairs_keep_repeated_rows(spark, scratch):
+    path, table = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), os.path.join(scratch, "llm-repeated")
+    spark.createDataFrame([(1, "same row")], "doc_id long, text string").write.parquet(table)
+    spark.createDataFrame([(1, "same row")] * 2, "doc_id long, text string").repartition(2).write.mode("append").parquet(table)
+    assert [bytes(r.decoded) for r in byte_pairs.encode_documents(spark.read.parquet(table), path).collect()] == [b"same row"] * 3
+
+
 def test_secrets_stand_where_patterns_match(docs, nothing):
     limits = secrets.evidence_limits(docs)
     rows = docs.select("doc_id", secrets.secret_spans(docs.text, limits).alias("found")).collect()
