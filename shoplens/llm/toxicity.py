@@ -21,8 +21,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from shoplens.llm.near_duplicates import shingle_sets
 from shoplens.llm.storage import settle
 from shoplens.llm.tokens import LETTER, SpanHasher, character_classes, chunks, code_points, owners, split_tokens
 
@@ -66,21 +66,28 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     )
 
 
-@F.pandas_udf(T.StructType().add("low", "long").add("high", "long"))
-def _marks(texts: pd.Series) -> pd.DataFrame:
-    """Smallest and largest hash of a text's rarer (long) words; near copies mostly share one of them."""
-    marks: list[tuple[int | None, int | None]] = [(None, None)] * len(texts)
-    for first, run in chunks(texts.tolist()):
-        cp = code_points([text.lower() for text in run])
-        starts, ends = split_tokens(cp, keep_spaces=False)
-        long = ends - starts >= 9
-        hashes, docs = SpanHasher(cp)(starts[long], ends[long]).view(np.int64), owners(cp, starts[long])
-        if len(docs):
-            edges = np.flatnonzero(np.diff(docs, prepend=-1))
-            lows, highs = np.minimum.reduceat(hashes, edges), np.maximum.reduceat(hashes, edges)
-            for doc, low, high in zip(docs[edges].tolist(), lows.tolist(), highs.tolist()):
-                marks[first + doc] = (low, high)
-    return pd.DataFrame(marks, columns=["low", "high"]).astype("Int64")
+def _without_copies(rows: pd.DataFrame) -> pd.DataFrame:
+    """The examples of one label without copies: none is similar (0.75 of the shingles) to an earlier one that stays."""
+    rows = rows.sort_values(["doc_id", "text"], ignore_index=True)
+    places_of, grams = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+    for first, run in chunks(rows["text"].tolist()):
+        docs, hashes = shingle_sets(run)
+        places_of.append(first + docs)
+        grams.append(hashes)
+    docs, grams = np.concatenate(places_of), np.unique(np.concatenate(grams), return_inverse=True)[1]
+    sizes = np.bincount(docs, minlength=len(rows))
+    ends, by_gram = np.cumsum(sizes), docs[np.argsort(grams, kind="stable")]
+    listed = np.bincount(grams)
+    starts = np.cumsum(listed) - listed
+    stays = np.ones(len(rows), dtype=bool)
+    for i in range(len(rows)):
+        if stays[i]:
+            own = grams[ends[i] - sizes[i] : ends[i]]
+            n = listed[own]
+            places = np.repeat(starts[own] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+            shared = np.bincount(by_gram[places], minlength=len(rows))
+            stays[i + 1 :] &= (7 * shared < 3 * (sizes[i] + sizes))[i + 1 :]
+    return rows[stays]
 
 
 class BlockMaxIndex:
@@ -174,12 +181,8 @@ def fit_toxicity(
     picks = [labelled.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples) for k in (1, 0)]
     sample = picks[0].unionByName(picks[1])
     # Exact and near copies count once, or words found only in them would look like evidence.
-    examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").withColumn("marks", _marks("text"))
-    for end in ("low", "high"):
-        examples = examples.groupBy(F.coalesce(F.col(f"marks.{end}"), F.hash("text")).alias("mark")).agg(
-            F.min_by(F.struct("doc_id", "text", "toxic", "marks"), "doc_id").alias("one")
-        ).select("one.*")
-    examples = settle(examples)
+    examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    examples = settle(examples.groupBy("toxic").applyInPandas(_without_copies, examples.schema))
     counted = examples.select("text", "toxic").mapInArrow(_count_terms, "term long, toxic long, clean long")
     counted = counted.groupBy("term").agg(F.sum("toxic").alias("a"), F.sum("clean").alias("b"))
     sizes = {r["toxic"]: r["count"] for r in examples.groupBy("toxic").count().collect()}

@@ -40,6 +40,22 @@ def test_odd_rows_and_few_labels(spark, known):
     assert scored.where("score between 0 and 1").count() == len(documents())
 
 
+def test_only_copies_with_the_same_label_merge(spark):
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdeghiklmnoprstu", k=7)) for _ in range(300)]
+    # One long word stands in all of them; apart from that, only the last three resemble an earlier one.
+    texts = [" ".join(["extraordinarily", *rng.choices(words, k=60)]) for _ in range(40)]
+    rows = [(i, text, i % 2) for i, text in enumerate(texts)]
+    rows += [(40, texts[0], 0), (41, texts[1] + " end", 1), (42, texts[2], 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    kept = docs.groupBy("toxic").applyInPandas(toxicity._without_copies, docs.schema)
+    assert sorted(r.doc_id for r in kept.collect()) == [*range(40), 42]
+    # Every example has the telling word of its label, so a model without lost examples knows both.
+    told = docs.where("doc_id < 40").withColumn("text", F.concat("text", F.when(F.col("toxic") == 1, " grobian").otherwise(" freundlich")))
+    model = toxicity.fit_toxicity(told, told.select("doc_id", "toxic"))
+    assert sorted(model.example_ids.tolist()) == list(range(40))
+
+
 def test_block_index_is_exact():
     rng = random.Random(2)
     rows = []
