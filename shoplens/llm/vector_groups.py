@@ -2,7 +2,8 @@
 
 Equal vectors are represented once.  Every representative is searched in the
 graph of every shard.  The beam is widened until an audit against exact search
-finds no missing link, and for a vector whose whole beam consists of links.
+finds no missing link and no missing nearest neighbour (which exist even where
+links are rare), and for a vector whose whole beam consists of links.
 Every link is verified by its exact cosine before components are formed.
 """
 
@@ -24,6 +25,10 @@ LEAST_SHARDS = 4
 SHARD_VECTORS = 50_000
 QUERY_BLOCK = 8192
 AUDITED = 256
+#: So many nearest neighbours of every audited vector must be found.
+NEAREST = 4
+#: A beam compares up to so many links of each of its nodes; exact search is used where that is no less work.
+LINKS = 32
 _WIDTH = 32
 
 
@@ -40,19 +45,22 @@ def _pairs_found(graph: SmallWorld, units: np.ndarray, asked: np.ndarray, least:
     """Query rows and vector places that may link, with beams widened as far as needed."""
     least -= 1e-5  # the graph works in single precision; links are verified later
     audited = np.random.default_rng(3).permutation(len(asked))[:AUDITED]
-    true = asked[audited] @ units.T >= least
+    exact = asked[audited] @ units.T
+    true = exact >= least
+    if len(units) > NEAREST:
+        true |= exact >= np.partition(exact, -NEAREST, axis=1)[:, -NEAREST, None]
     width = _WIDTH
-    while width < len(units) // 4:
+    while width < len(units) // LINKS:
         ids, sims = graph.search(asked[audited], width)
         full = (sims >= least).all(axis=1)
         found = np.zeros_like(true)
-        rows, beam = np.nonzero((sims >= least) & (ids >= 0))
+        rows, beam = np.nonzero(ids >= 0)
         found[rows, ids[rows, beam]] = True
         if not (true & ~found)[~full].any():
             break
         width *= 2
     out, waiting = [], np.arange(len(asked))
-    while len(waiting) and width < len(units) // 4:
+    while len(waiting) and width < len(units) // LINKS:
         wider = []
         for first in range(0, len(waiting), BATCH):
             rows = waiting[first : first + BATCH]
@@ -63,7 +71,7 @@ def _pairs_found(graph: SmallWorld, units: np.ndarray, asked: np.ndarray, least:
             out.append((rows[at], ids[at, beam]))
             wider.append(rows[full])
         waiting, width = np.concatenate(wider), width * 4
-    for first in range(0, len(waiting), BATCH):  # a beam as wide as the shard is an exact search
+    for first in range(0, len(waiting), BATCH):  # all vectors of the shard, compared exactly
         rows = waiting[first : first + BATCH]
         at, place = np.nonzero(asked[rows] @ units.T >= least)
         out.append((rows[at], place))

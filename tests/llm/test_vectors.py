@@ -54,6 +54,37 @@ def test_vector_groups_equal_all_pairs(table, exact):
     assert vector_groups.near_duplicate_vectors(table.where("vec_id < 0")).count() == 0
 
 
+def test_rare_links_among_thousands_of_vectors_per_shard(spark):
+    rng = np.random.default_rng(12)
+    base = rng.standard_normal((9000, 16))
+    table = np.vstack([base, base[:40] + 0.03 * rng.standard_normal((40, 16))]).astype(np.float32).astype(float)
+    units = table / np.linalg.norm(table, axis=1)[:, None]
+    links = (units @ units.T >= 0.95).sum(axis=1) - 1
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(table)], "vec_id long, embedding array<float>")
+    found = vector_groups.near_duplicate_vectors(rows).toPandas().sort_values("vec_id")
+    assert links.sum() >= 80 and found.n_links.tolist() == links.tolist()
+
+
+def test_beams_widen_where_links_are_too_rare_to_audit():
+    class ShortSighted:
+        """Finds nothing but the first vectors until the beam is 64 wide."""
+
+        def search(self, queries, width):
+            sims = queries @ units.T
+            ids = np.argsort(-sims, axis=1)[:, :width] if width >= 64 else np.tile(np.arange(width), (len(queries), 1))
+            return ids, np.take_along_axis(sims, ids, axis=1)
+
+    rng = np.random.default_rng(2)
+    units = rng.standard_normal((4000, 32))
+    units /= np.linalg.norm(units, axis=1)[:, None]
+    asked = rng.standard_normal((2000, 32))
+    asked /= np.linalg.norm(asked, axis=1)[:, None]
+    unaudited = np.random.default_rng(3).permutation(len(asked))[-1]
+    asked[unaudited] = units[3000]
+    pairs = [(r, p) for rows, places in vector_groups._pairs_found(ShortSighted(), units, asked, 0.95) for r, p in zip(rows, places)]
+    assert pairs == [(unaudited, 3000)]
+
+
 def test_graph_finds_close_vectors():
     rng = np.random.default_rng(1)
     base = rng.standard_normal((3000, 32))
