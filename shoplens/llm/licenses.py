@@ -1,8 +1,8 @@
 """License notices in texts, by ordered signature rules.
 
 A signature is a license name in a wording: an identifier line, a grant, or a
-mention.  A text is looked at only if it holds a word such as "license", and a
-signature only if the text holds its keyword.  Where detections overlap, one
+mention.  Every name begins with fixed words, its keyword.  A signature is
+tried only on texts with its keyword, and texts without any are skipped.  Where detections overlap, one
 that lies inside another of higher priority, or inside a longer one of the same
 priority, is dropped.
 
@@ -11,79 +11,92 @@ Everything is built from column expressions.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.spans import let, match_spans
 
-#: Label, keyword and name of each license; names are patterns over lower-case words with single spaces.
+#: Label and name of each license; names are patterns over lower-case words with single spaces.
+#: Alternatives that begin differently have their own lines, so each has its own keyword.
 LICENSES = (
-    ("0bsd", "0bsd", "(?:bsd zero clause|0bsd)"),
-    ("afl-3", "academic", "academic free license(?: version| v)? 3"),
-    ("agpl-3", "affero", "gnu affero general public license(?: version| v)? ?3"),
-    ("agpl-3", "agpl", "agpl(?: version| v)? ?3"),
-    ("apache-1.1", "apache", "apache(?: software)? license(?: version| v)? 1 1"),
-    ("apache-2", "apache", "apache(?: software)?(?: license)?(?: version| v)? 2(?: 0)?"),
-    ("apsl-2", "apple", "apple public source license(?: version| v)? 2"),
-    ("artistic-1", "artistic", "artistic license(?: version| v)? 1"),
-    ("artistic-2", "artistic", "artistic license(?: version| v)? 2"),
-    ("bsd-2-clause", "bsd", "(?:simplified bsd|bsd 2 clause|2 clause bsd|freebsd)"),
-    ("bsd-3-clause", "bsd", "(?:new bsd|modified bsd|bsd 3 clause|3 clause bsd)"),
-    ("bsd-4-clause", "bsd", "(?:original bsd|bsd 4 clause|4 clause bsd)"),
-    ("bsl-1", "boost", "boost software license(?: version| v)? 1"),
-    ("busl-1.1", "business", "business source license(?: version| v)? 1 1"),
-    ("cc-by", "attribution", "creative commons attribution(?! non| no | share)"),
-    ("cc-by", "cc", "cc by(?! nc| nd| sa)(?: [1-4] [0-9])?"),
-    ("cc-by-nc", "noncommercial", "creative commons attribution non ?commercial(?! no | share)"),
-    ("cc-by-nc", "cc", "cc by nc(?! nd| sa)(?: [1-4] [0-9])?"),
-    ("cc-by-nc-nd", "cc", "cc by nc nd(?: [1-4] [0-9])?"),
-    ("cc-by-nc-sa", "cc", "cc by nc sa(?: [1-4] [0-9])?"),
-    ("cc-by-nd", "cc", "cc by nd(?: [1-4] [0-9])?"),
-    ("cc-by-sa", "sharealike", "creative commons attribution share ?alike"),
-    ("cc-by-sa", "cc", "cc by sa(?: [1-4] [0-9])?"),
-    ("cc0", "cc0", "cc0(?: 1 0)?"),
-    ("cc0", "zero", "creative commons zero"),
-    ("cddl-1", "cddl", "cddl(?: version| v)? 1"),
-    ("cddl-1", "distribution", "common development and distribution license"),
-    ("cecill-2", "cecill", "cecill(?: version| v)? 2"),
-    ("cpl-1", "common", "common public license(?: version| v)? 1"),
-    ("ecl-2", "educational", "educational community license(?: version| v)? 2"),
-    ("epl-1", "eclipse", "eclipse public license(?: version| v)? 1"),
-    ("epl-2", "eclipse", "eclipse public license(?: version| v)? 2"),
-    ("eupl-1.2", "eupl", "eupl(?: version| v)? 1 2"),
-    ("eupl-1.2", "european", "european union public licen[cs]e(?: version| v)? 1 2"),
-    ("gfdl", "documentation", "gnu free documentation license"),
-    ("gpl-2", "gnu", "gnu general public license(?: version| v)? ?2"),
-    ("gpl-2", "gpl", "gpl(?: version| v)? ?2"),
-    ("gpl-3", "gnu", "gnu general public license(?: version| v)? ?3"),
-    ("gpl-3", "gpl", "gpl(?: version| v)? ?3"),
-    ("isc", "isc", "isc"),
-    ("lgpl-2.1", "lesser", "gnu lesser general public license(?: version| v)? ?2 1"),
-    ("lgpl-2.1", "lgpl", "lgpl(?: version| v)? ?2 1"),
-    ("lgpl-3", "lesser", "gnu lesser general public license(?: version| v)? ?3"),
-    ("lgpl-3", "lgpl", "lgpl(?: version| v)? ?3"),
-    ("lppl", "latex", "latex project public license"),
-    ("mit", "mit", "(?:mit|expat)"),
-    ("mpl-1.1", "mozilla", "mozilla public license(?: version| v)? 1 1"),
-    ("mpl-2", "mozilla", "mozilla public license(?: version| v)? 2"),
-    ("mpl-2", "mpl", "mpl(?: version| v)? 2"),
-    ("ms-pl", "microsoft", "microsoft public license"),
-    ("ncsa", "illinois", "university of illinois ncsa open source license"),
-    ("odbl-1", "database", "open database license"),
-    ("ofl-1.1", "font", "sil open font license(?: version| v)? 1 1"),
-    ("openrail", "openrail", "(?:creativeml )?openrail(?: m)?"),
-    ("openssl", "openssl", "openssl"),
-    ("osl-3", "open", "open software license(?: version| v)? 3"),
-    ("php-3", "php", "php license(?: version| v)? 3"),
-    ("postgresql", "postgresql", "postgresql"),
-    ("psf-2", "python", "python software foundation license(?: version| v)? 2"),
-    ("public-domain", "domain", "public domain"),
-    ("sspl-1", "server", "server side public license(?: version| v)? 1"),
-    ("unlicense", "unlicense", "unlicense"),
-    ("upl-1", "universal", "universal permissive license(?: version| v)? 1"),
-    ("wtfpl", "wtfpl", "wtfpl"),
-    ("zlib", "zlib", "zlib(?: libpng)?"),
-    ("all-rights-reserved", "reserved", "all rights reserved"),
+    ("0bsd", "bsd zero clause"),
+    ("0bsd", "0bsd"),
+    ("afl-3", "academic free license(?: version | ?v ?| )3"),
+    ("agpl-3", "gnu affero general public license(?: version | ?v ?| ?)3"),
+    ("agpl-3", "(?:gnu )?agpl(?: version | ?v ?| ?)3"),
+    ("apache-1.1", "apache(?: software)? license(?: version | ?v ?| )1 1"),
+    ("apache-2", "apache(?: software)?(?: license)?(?: version | ?v ?| )2(?: 0)?"),
+    ("apsl-2", "apple public source license(?: version | ?v ?| )2"),
+    ("artistic-1", "artistic license(?: version | ?v ?| )1"),
+    ("artistic-2", "artistic license(?: version | ?v ?| )2"),
+    ("bsd-2-clause", "simplified bsd"),
+    ("bsd-2-clause", "bsd 2 clause"),
+    ("bsd-2-clause", "2 clause bsd"),
+    ("bsd-2-clause", "freebsd"),
+    ("bsd-3-clause", "new bsd"),
+    ("bsd-3-clause", "modified bsd"),
+    ("bsd-3-clause", "bsd 3 clause"),
+    ("bsd-3-clause", "3 clause bsd"),
+    ("bsd-4-clause", "original bsd"),
+    ("bsd-4-clause", "bsd 4 clause"),
+    ("bsd-4-clause", "4 clause bsd"),
+    ("bsl-1", "boost software license(?: version | ?v ?| )1"),
+    ("busl-1.1", "business source license(?: version | ?v ?| )1 1"),
+    ("cc-by", "creative commons attribution(?! non| no | share)"),
+    ("cc-by", "cc by(?! nc| nd| sa)(?: [1-4] [0-9])?"),
+    ("cc-by-nc", "creative commons attribution non ?commercial(?! no | share)"),
+    ("cc-by-nc", "cc by nc(?! nd| sa)(?: [1-4] [0-9])?"),
+    ("cc-by-nc-nd", "cc by nc nd(?: [1-4] [0-9])?"),
+    ("cc-by-nc-sa", "cc by nc sa(?: [1-4] [0-9])?"),
+    ("cc-by-nd", "cc by nd(?: [1-4] [0-9])?"),
+    ("cc-by-sa", "creative commons attribution share ?alike"),
+    ("cc-by-sa", "cc by sa(?: [1-4] [0-9])?"),
+    ("cc0", "cc0(?: 1 0)?"),
+    ("cc0", "creative commons zero"),
+    ("cddl-1", "cddl(?: version | ?v ?| )1"),
+    ("cddl-1", "common development and distribution license"),
+    ("cecill-2", "cecill(?: version | ?v ?| )2"),
+    ("cpl-1", "common public license(?: version | ?v ?| )1"),
+    ("ecl-2", "educational community license(?: version | ?v ?| )2"),
+    ("epl-1", "eclipse public license(?: version | ?v ?| )1"),
+    ("epl-2", "eclipse public license(?: version | ?v ?| )2"),
+    ("eupl-1.2", "eupl(?: version | ?v ?| )1 2"),
+    ("eupl-1.2", "european union public licen[cs]e(?: version | ?v ?| )1 2"),
+    ("gfdl", "gnu free documentation license"),
+    ("gpl-2", "gnu general public license(?: version | ?v ?| ?)2"),
+    ("gpl-2", "(?:gnu )?gpl(?: version | ?v ?| ?)2"),
+    ("gpl-3", "gnu general public license(?: version | ?v ?| ?)3"),
+    ("gpl-3", "(?:gnu )?gpl(?: version | ?v ?| ?)3"),
+    ("isc", "isc"),
+    ("lgpl-2.1", "gnu lesser general public license(?: version | ?v ?| ?)2 1"),
+    ("lgpl-2.1", "(?:gnu )?lgpl(?: version | ?v ?| ?)2 1"),
+    ("lgpl-3", "gnu lesser general public license(?: version | ?v ?| ?)3"),
+    ("lgpl-3", "(?:gnu )?lgpl(?: version | ?v ?| ?)3"),
+    ("lppl", "latex project public license"),
+    ("mit", "mit"),
+    ("mit", "expat"),
+    ("mpl-1.1", "mozilla public license(?: version | ?v ?| )1 1"),
+    ("mpl-2", "mozilla public license(?: version | ?v ?| )2"),
+    ("mpl-2", "mpl(?: version | ?v ?| )2"),
+    ("ms-pl", "microsoft public license"),
+    ("ncsa", "university of illinois ncsa open source license"),
+    ("odbl-1", "open database license"),
+    ("ofl-1.1", "sil open font license(?: version | ?v ?| )1 1"),
+    ("openrail", "(?:creativeml )?openrail(?: m)?"),
+    ("openssl", "openssl"),
+    ("osl-3", "open software license(?: version | ?v ?| )3"),
+    ("php-3", "php license(?: version | ?v ?| )3"),
+    ("postgresql", "postgresql"),
+    ("psf-2", "python software foundation license(?: version | ?v ?| )2"),
+    ("public-domain", "public domain"),
+    ("sspl-1", "server side public license(?: version | ?v ?| )1"),
+    ("unlicense", "unlicense"),
+    ("upl-1", "universal permissive license(?: version | ?v ?| )1"),
+    ("wtfpl", "wtfpl"),
+    ("zlib", "zlib(?: libpng)?"),
+    ("all-rights-reserved", "all rights reserved"),
 )
 #: Wordings, the strongest first: confidence and pattern around the name.
 WORDINGS = (
@@ -96,21 +109,35 @@ WORDINGS = (
 MENTION = 0.5
 #: Phrases that always count.
 PHRASES = (("under the mit license", "mit"), ("apache license version 2", "apache-2"), ("cc by nc", "cc-by-nc"))
+GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-GATE = r"(?i)licen[cs]e|copyright|spdx|rights|public|creative|(?<![a-z0-9])cc0?(?![a-z0-9])"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
+def _keyword(name: str) -> str:
+    """The fixed text that every match of a name holds, from the space before it; an optional first word is left out."""
+    name = re.sub(r"^\(\?:[^()]*\)\?", "", name)
+    fixed = re.match(r"(?:[a-z0-9 ](?!\?))+", name)[0]
+    return f" {fixed} " if fixed == name else f" {fixed.rstrip()}"
+
+
+def _gate() -> str:
+    """Pattern over raw texts that finds any keyword, whatever separates its words."""
+    keywords = {_keyword(name) for _, name in LICENSES} | {f" {words} " for words, _ in PHRASES}
+    begun = sorted(k for k in keywords if not any(k != other and k.startswith(other) for other in keywords))
+    return "(?i)(?<![a-z0-9])(?:" + "|".join(GAP.join(k.split()) + ("(?![a-z0-9])" if k.endswith(" ") else "") for k in begun) + ")"
+
+
 def signatures() -> list[tuple[str, str, str, float]]:
     """Label, keyword, pattern and confidence of every rule: each name in each wording."""
-    rules = [(label, keyword, wording.format(name), sure) for label, keyword, name in LICENSES for sure, wording in WORDINGS]
-    return rules + [(label, keyword, name, MENTION) for label, keyword, name in LICENSES if "licen" in name or label.startswith("cc-") or label in ("public-domain", "all-rights-reserved")]
+    rules = [(label, _keyword(name), wording.format(name), sure) for label, name in LICENSES for sure, wording in WORDINGS]
+    return rules + [(label, _keyword(name), name, MENTION) for label, name in LICENSES if "licen" in name or label.startswith("cc-") or label in ("public-domain", "all-rights-reserved")]
 
 
 def _found(words: Column) -> Column:
     """Every detection: start, end, label and confidence, over words joined and framed by single spaces."""
     rules = F.array(*[
-        F.struct(F.lit(label).alias("label"), F.lit(f" {keyword} ").alias("keyword"), F.lit(f"(?<= ){pattern}(?= )").alias("pattern"), F.lit(sure).alias("sure"))
+        F.struct(F.lit(label).alias("label"), F.lit(keyword).alias("keyword"), F.lit(f"(?<= ){pattern}(?= )").alias("pattern"), F.lit(sure).alias("sure"))
         for label, keyword, pattern, sure in signatures()
     ])
 
@@ -156,7 +183,7 @@ def license_notices(docs: DataFrame) -> DataFrame:
     empty = "struct<phrases:array<struct<word:long,label:string>>,notices:array<struct<start:int,end:int,label:string,sure:double>>>"
     none = F.struct(F.array().alias("phrases"), F.array().alias("notices")).cast(empty)
     seen = docs.withColumn("_words", words).withColumn("n_words", F.size("_words").cast("long"))
-    seen = seen.withColumn("_seen", F.when(F.col("text").rlike(GATE), let(framed, look).cast(empty)).otherwise(none))
+    seen = seen.withColumn("_seen", F.when(F.col("text").rlike(_gate()), let(framed, look).cast(empty)).otherwise(none))
     return seen.withColumn("phrases", F.col("_seen.phrases")).withColumn("notices", F.col("_seen.notices")).drop("_words", "_seen")
 
 

@@ -126,6 +126,21 @@ def test_license_phrases_and_labels(docs, nothing):
     assert licenses.license_notices(nothing).count() == 0
 
 
+def test_license_spellings_with_and_without_prefilters(spark, docs, monkeypatch):
+    texts = {
+        "Expat License": "mit", "BSD Zero Clause License": "0bsd", "FreeBSD License": "bsd-2-clause", "Released under GPL 3": "gpl-3",
+        "Released under GPL3.": "gpl-3", "released under the GNU GPLv3": "gpl-3", "licensed under LGPLv2.1": "lgpl-2.1", "Apache License v2.0": "apache-2",
+        "Creative Commons Attribution-Non-Commercial": "cc-by-nc", "creative commons\nattribution noncommercial": "cc-by-nc",
+        "Released under CreativeML OpenRAIL-M": "openrail", "sent by mit post, see /etc/apache2": None,
+    }
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").unionByName(docs.select("doc_id", "text"))
+    seen = [(r.text, r.phrases, r.notices) for r in licenses.license_notices(rows).collect()]
+    assert {text: {n.label for n in notices} for text, _, notices in seen if text in texts} == {t: {label} - {None} for t, label in texts.items()}
+    monkeypatch.setattr(licenses, "_gate", lambda: "")
+    monkeypatch.setattr(licenses, "_keyword", lambda name: "")
+    assert [(r.text, r.phrases, r.notices) for r in licenses.license_notices(rows).collect()] == seen
+
+
 def test_hilbert_curve_visits_neighbours(spark):
     grid = spark.range(512).selectExpr("cast(id % 8 as int) x", "cast(id div 8 % 8 as int) y", "cast(id div 64 as int) z")
     rows = grid.withColumn("at", sharding.curve_index([grid.x, grid.y, grid.z], 3)).orderBy("at").collect()
