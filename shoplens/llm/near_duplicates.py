@@ -217,9 +217,18 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group, with all its columns."""
-    kept = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """One row of each near-duplicate group, with all its columns: the one with the smallest ``doc_id``.
+
+    Rows are told apart by a key of their own, so ids may repeat or be NULL.
+    Of rows with the same id and text one stays; rows with the same id and
+    different texts are different documents.  A row without an id stays where
+    no row of its group has one.  Rows without words are in no group and stay.
+    """
+    keyed = written(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = near_duplicate_groups(keyed.select(F.col("_row").alias("doc_id"), "text"))
+    ids = keyed.select("_row", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("rank"))
+    kept = groups.withColumnRenamed("doc_id", "_row").join(ids, "_row").groupBy("component_id").agg(F.min("rank").alias("rank"))
+    return keyed.join(kept.select("rank._row"), "_row", "left_semi").select(docs.columns)
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,6 +46,14 @@ def test_near_duplicates_equal_all_pairs(docs, nothing):
     assert kept.columns == docs.columns and kept.count() == len(set(label.values()))
 
 
+def test_one_row_stays_of_repeated_and_missing_ids(spark):
+    text = "one two three four five six seven"
+    rows = [(5, text), (5, text), (None, text), (7, "another text"), (7, "with the same id"), (None, "no id here"), (None, "no id here"), (8, None), (None, None)]
+    kept = near_duplicates.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    expected = [(5, text), (7, "another text"), (7, "with the same id"), (None, "no id here"), (8, None), (None, None)]
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, expected))
+
+
 def test_packing_matches_the_tokenizer_and_fills_sequences(docs, nothing):
     from tokenizers import Tokenizer
 
