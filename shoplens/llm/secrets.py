@@ -34,11 +34,17 @@ ENCODINGS = (
     (r"^[0-9a-f]+$", DIGITS + "abcdef"),
     (r"^[0-9A-F]+$", DIGITS + "ABCDEF"),
     (r"^[A-Z2-7]+$", UPPER + "234567"),
+    (r"^[0-9A-Z]+$", DIGITS + UPPER),
     (r"^[0-9a-z]+$", DIGITS + LOWER),
+    (r"^[0-9A-Z_-]+$", DIGITS + UPPER + "-_"),
+    (r"^[0-9a-z_-]+$", DIGITS + LOWER + "-_"),
     (r"^(?=.*[a-z])(?=.*[A-Z])[0-9A-Za-z]+$", UPPER + LOWER + DIGITS),
     (r"^(?=.*[a-z])(?=.*[A-Z])[0-9A-Za-z+/]+$", UPPER + LOWER + DIGITS + "+/"),
     (r"^(?=.*[a-z])(?=.*[A-Z])[0-9A-Za-z_-]+$", UPPER + LOWER + DIGITS + "-_"),
+    (r"^", UPPER + LOWER + DIGITS + "+/-_"),
 )
+#: Short parts before a key, such as a vendor and a purpose; the key after them is tested on its own.
+PREFIXED = r"^(?:[A-Za-z0-9]{1,12}[_-])+((?=[A-Za-z+/]*[0-9])(?=[0-9+/]*[A-Za-z])[A-Za-z0-9+/]{20,})$"
 #: Length classes start here; each has its own evidence limit.
 LENGTH_CLASSES = (20, 32, 48, 80)
 #: Share of real keys tolerated among the discarded strings.
@@ -89,10 +95,14 @@ def random_candidates(text: Column) -> Column:
         places = F.transform(F.split(value, ""), lambda c: F.instr(letters, c) - 1)
         return F.when(letters != "", let(places, lambda symbols: _evidence(symbols, F.length(letters).cast("double"))))
 
+    def shown(span: Column, key: Column) -> Column:
+        group = sum((F.length(key) >= n).cast("int") for n in LENGTH_CLASSES[1:])
+        against = let(alphabet(key), lambda letters: evidence(key, letters))
+        return F.struct(span["start"].alias("start"), span["end"].alias("end"), group.alias("group"), against.alias("evidence"))
+
     def judged(span: Column) -> Column:
-        group = sum((F.length(span["value"]) >= n).cast("int") for n in LENGTH_CLASSES[1:])
-        shown = let(alphabet(span["value"]), lambda letters: evidence(span["value"], letters))
-        return F.struct(span["start"].alias("start"), span["end"].alias("end"), group.alias("group"), shown.alias("evidence"))
+        key = F.regexp_extract(span["value"], PREFIXED, 1)
+        return let(F.when(key != "", key).otherwise(span["value"]), lambda key: shown(span, key))
 
     return F.filter(F.transform(match_spans(text, CANDIDATE), judged), lambda s: s["evidence"].isNotNull())
 

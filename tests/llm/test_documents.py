@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -122,6 +123,16 @@ def test_random_strings_show_less_evidence_than_ordered_ones(spark):
     assert random < 3 < min(blocks, cycle)
 
 
+def test_keys_of_any_alphabet_are_found(spark):
+    # Made up for the test; none of these is a real credential.
+    rng = random.Random(1)
+    upper, lower = ("".join(rng.choices(letters + secrets.DIGITS, k=32)) for letters in (secrets.UPPER, secrets.LOWER))
+    keys = [upper, f"sk-{lower}", f"{lower[:9]}_{lower[9:20]}-{lower[20:]}"]
+    rows = spark.createDataFrame([(f"see {key} there",) for key in [*keys, "the-way-to-the-tea-and-the-tree-at-the-top-7"]], "text string")
+    found = [[(s.kind, s.start, s.end) for s in r[0]] for r in rows.select(secrets.secret_spans(rows.text, (2.0,) * 4)).collect()]
+    assert found == [*([(3, 4, 4 + len(key))] for key in keys), []]
+
+
 def test_license_phrases_and_labels(docs, nothing):
     found = {r.doc_id: r for r in licenses.license_notices(docs).collect()}
     for doc, text, *_ in documents():
