@@ -27,6 +27,7 @@ def spark(scratch):
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         .config("spark.shoplens.output.dir", os.path.join(scratch, "tables"))
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.maxMetadataStringLength", "1000")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
