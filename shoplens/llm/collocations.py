@@ -33,8 +33,8 @@ HELD_CHUNKS = 300_000
 HELD_BYTES = 3_000_000
 #: One word in so many begins a chunk.
 TRIGGER_EVERY = 8
-#: Buckets of phrases for each shuffle partition; one bucket is counted in memory at a time.
-BUCKETS_PER_PARTITION = 4
+#: Bytes of text for each bucket of phrases; one bucket is counted in memory at a time.
+BUCKET_BYTES = 4_000_000
 PIECE_ENDS = b".,;:!?\n\v\f\r"
 # Lower-cases A-Z and turns every piece end into a line feed.
 _FOLDED = bytes(10 if code in PIECE_ENDS else code for code in bytes(range(256)).lower())
@@ -162,7 +162,7 @@ def phrase_counts(documents: DataFrame, longest: int = 3, least: int = 10) -> Da
     """
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text is not null")
     dictionary = texts.mapInArrow(_chunked(longest), _CHUNKS).groupBy("lang", "chunk", "begins").agg(F.sum("copies").alias("copies"))
-    buckets = BUCKETS_PER_PARTITION * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
     pages = dictionary.mapInArrow(_pages(longest, buckets), _PAGES)
     return pages.groupBy("lang", "bucket").applyInPandas(_counted(least), "phrase string, a long, lang string").select("lang", "phrase", "a")
 
