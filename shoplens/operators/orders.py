@@ -5,12 +5,13 @@ Amounts are whole fen (1/100 yuan).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import local_time, ratio, wall_clock
-from shoplens.operators.cleaning import keep_window, window_bounds
+from shoplens.operators.cleaning import CLEAN_LOG_SQL, keep_window, window_bounds
 from shoplens.operators.copurchase import shared_pairs
+from shoplens.operators.timelines import with_latest
 from shoplens.schema import DEFAULT_PERIOD, ORDER_COLUMNS, Period
 
 # Measures of a buyer's value, with the flag that tells the better half of buyers.
@@ -100,6 +101,49 @@ def daily_revenue(orders: DataFrame) -> DataFrame:
     )
 
 
+# Actions on an item before it is ordered; of several at the same second, the last in this list counts.
+INTEREST = ("pv", "fav", "cart")
+
+
+def order_last_action(orders: DataFrame, log: DataFrame) -> DataFrame:
+    """Every order line with what its buyer last did with the item at or before the order, and how long before."""
+    strength = F.array_position(F.array(*map(F.lit, INTEREST)), F.col("behavior"))
+    actions = log.where(F.col("behavior").isin(*INTEREST)).groupBy("customer_id", "goods_id", F.col("event_ts").alias("order_ts")).agg(
+        F.max_by("behavior", strength).alias("behavior")
+    )
+    found = with_latest(orders, actions.withColumn("at", F.col("order_ts")), ("customer_id", "goods_id"), "order_ts")
+    return found.select(
+        "order_id", "line_no", "customer_id", "goods_id", "quantity", "unit_price", "amount", "order_ts",
+        F.col("latest.behavior").alias("last_behavior"),
+        F.col("latest.at").alias("last_action_ts"),
+        F.timestamp_diff("SECOND", F.col("latest.at"), F.col("order_ts")).alias("wait_seconds"),
+    )
+
+
+def price_periods(orders: DataFrame) -> DataFrame:
+    """Per item, the periods during which its price held; the latest has no end."""
+    item = Window.partitionBy("goods_id").orderBy("order_ts")
+    prices = orders.groupBy("goods_id", "order_ts").agg(F.min("unit_price").alias("unit_price"))
+    changes = prices.withColumn("same", F.lag("unit_price").over(item) == F.col("unit_price")).where("same is not true")
+    return changes.select("goods_id", F.col("order_ts").alias("valid_from"), F.lead("order_ts").over(item).alias("valid_to"), "unit_price")
+
+
+def price_history(orders: DataFrame, log: DataFrame) -> DataFrame:
+    """Each item's prices with the orders and views that came while they held."""
+    periods = price_periods(orders)
+    starts = periods.select("goods_id", F.col("valid_from").alias("at"), "valid_from")
+    placed = lambda rows: with_latest(rows, starts, ("goods_id",), "at").select("*", "latest.valid_from").where("valid_from is not null")
+    ordered = placed(orders.select("goods_id", F.col("order_ts").alias("at"), "order_id").distinct())
+    ordered = ordered.groupBy("goods_id", "valid_from").agg(F.count_distinct("order_id").alias("orders"))
+    # Views of the same second travel as one row.
+    views = log.where(F.col("behavior") == "pv").groupBy("goods_id", F.col("event_ts").alias("at")).agg(F.count(F.lit(1)).alias("views"))
+    viewed = placed(views).groupBy("goods_id", "valid_from").agg(F.sum("views").alias("views"))
+    period = ["goods_id", "valid_from"]
+    return periods.join(ordered, period).join(viewed, period, "left").select(
+        *period, "valid_to", "unit_price", "orders", F.coalesce("views", F.lit(0)).alias("views")
+    )
+
+
 # DuckDB reference SQL for the tests, over an ``order_lines`` view.
 CLEAN_ORDERS_SQL = """
 SELECT order_id, line_no, customer_id, goods_id, quantity, unit_price,
@@ -144,3 +188,28 @@ SELECT order_date, count(DISTINCT order_id) AS orders, count(DISTINCT customer_i
        CAST(sum(amount) AS DOUBLE) / count(DISTINCT order_id) AS order_value
 FROM O GROUP BY order_date
 """)
+
+_WITH_LOG = f", L AS ({CLEAN_LOG_SQL})"
+
+ORDER_LAST_ACTION_SQL = _over_orders(_WITH_LOG + """
+, r AS (SELECT O.*, behavior, event_ts, row_number() OVER (
+            PARTITION BY O.customer_id, O.goods_id, order_id, line_no, quantity, unit_price, order_ts
+            ORDER BY event_ts DESC NULLS LAST, list_position(['cart', 'fav', 'pv'], behavior)) AS place
+        FROM O LEFT JOIN L ON L.customer_id = O.customer_id AND L.goods_id = O.goods_id AND event_ts <= order_ts AND behavior <> 'buy')
+SELECT order_id, line_no, customer_id, goods_id, quantity, unit_price, amount, order_ts, behavior AS last_behavior,
+       event_ts AS last_action_ts, date_diff('second', event_ts, order_ts) AS wait_seconds
+FROM r WHERE place = 1
+""")
+
+PRICE_HISTORY_SQL = _over_orders(_WITH_LOG + """
+, p AS (SELECT goods_id, order_ts, min(unit_price) AS unit_price FROM O GROUP BY goods_id, order_ts)
+, c AS (SELECT *, lag(unit_price) OVER (PARTITION BY goods_id ORDER BY order_ts) AS before FROM p)
+, h AS (SELECT goods_id, order_ts AS valid_from, lead(order_ts) OVER (PARTITION BY goods_id ORDER BY order_ts) AS valid_to, unit_price
+        FROM c WHERE before IS DISTINCT FROM unit_price)
+, ordered AS (SELECT h.goods_id, valid_from, count(DISTINCT order_id) AS orders FROM h JOIN O ON O.goods_id = h.goods_id
+        AND order_ts >= valid_from AND (valid_to IS NULL OR order_ts < valid_to) GROUP BY ALL)
+, v AS (SELECT h.goods_id, valid_from, count(*) AS views FROM h JOIN L ON L.goods_id = h.goods_id AND behavior = 'pv'
+        AND event_ts >= valid_from AND (valid_to IS NULL OR event_ts < valid_to) GROUP BY ALL)
+SELECT goods_id, valid_from, valid_to, unit_price, orders, coalesce(views, 0) AS views
+FROM h JOIN ordered USING (goods_id, valid_from) LEFT JOIN v USING (goods_id, valid_from)
+""")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import ratio
+from shoplens.operators.copurchase import shared_pairs
 from shoplens.operators.products import top_k
 
 # Weight of each action that shows interest in an item not bought yet.
@@ -51,3 +52,43 @@ def item_recommendations(log: DataFrame, k: int = 10) -> DataFrame:
     best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "goods_id")
     ranked = scored.withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= k)
     return ranked.select("customer_id", "goods_id", "category", "score", "rank")
+
+
+# Buyers added to an item's own when its companions are weighed, so that a few shared buyers prove little.
+CAUTION = 10
+
+
+def similar_user_picks(owned: DataFrame, k: int = 20) -> DataFrame:
+    """For each buyer the best ``k`` items that they don't own: ``customer_id``, ``rank``, ``goods_id``.
+
+    ``owned`` holds each (``customer_id``, ``goods_id``) once.  An item's score is the share of buyers who own it, plus, for
+    each item the buyer owns, the share of that item's buyers who own both beyond what chance would give.  Bestsellers
+    fill the list where similar buyers offer too little; ties go to the smaller item.
+    """
+    items = owned.groupBy("goods_id").agg(F.count(F.lit(1)).alias("buyers"))
+    users = owned.groupBy("customer_id").agg(F.count(F.lit(1)).alias("owned"))
+    everyone = users.agg(F.count(F.lit(1))).scalar()
+    pairs = shared_pairs(owned, "customer_id", 2)
+    of = lambda item: items.select(F.col("goods_id").alias(item), F.col("buyers").alias(f"{item}_buyers"))
+    chance = F.col("goods_a_buyers") * F.col("goods_b_buyers") / everyone
+    beyond = pairs.join(of("goods_a"), "goods_a").join(of("goods_b"), "goods_b").withColumn("beyond", F.col("shared") - chance).where("beyond > 0")
+    offer = lambda have, new: F.struct(F.col(have).alias("goods_id"), F.col(new).alias("offered"), (F.col("beyond") / (F.col(f"{have}_buyers") + CAUTION)).alias("score"))
+    companions = beyond.select(F.explode(F.array(offer("goods_a", "goods_b"), offer("goods_b", "goods_a"))).alias("o")).select("o.*")
+    similar = owned.join(companions, "goods_id").select("customer_id", F.col("offered").alias("goods_id"), "score")
+
+    longest = users.agg(F.max("owned")).first()[0] or 0
+    bestsellers = F.broadcast(top_k(items, "goods_id", "buyers", k + longest).select("goods_id", "rank"))
+    needed = users.select("customer_id", F.explode(F.sequence(F.lit(1), (F.col("owned") + k).cast("int"))).alias("rank"))
+    popular = needed.join(bestsellers, "rank").select("customer_id", "goods_id", F.lit(0.0).alias("score"))
+    candidates = similar.unionByName(popular).groupBy("customer_id", "goods_id").agg(F.sum("score").alias("score"))
+    scored = candidates.join(owned, ["customer_id", "goods_id"], "left_anti").join(items, "goods_id")
+    best = Window.partitionBy("customer_id").orderBy(F.desc(F.col("score") + ratio(F.col("buyers"), everyone)), "goods_id")
+    return scored.withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= k).select("customer_id", "rank", "goods_id")
+
+
+def latest_purchases(orders: DataFrame) -> DataFrame:
+    """Each buyer's items, with ``latest`` true for the one first ordered last (the larger one of equals) if there are several."""
+    pairs = orders.groupBy("customer_id", "goods_id").agg(F.min("order_ts").alias("since"))
+    user = Window.partitionBy("customer_id")
+    newest = F.row_number().over(user.orderBy(F.desc("since"), F.desc("goods_id"))) == 1
+    return pairs.select("customer_id", "goods_id", (newest & (F.count(F.lit(1)).over(user) > 1)).alias("latest"))

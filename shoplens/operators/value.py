@@ -88,6 +88,14 @@ def customer_segments(rf: DataFrame, r_cut: float | None = None, f_cut: float |
     return with_segments(rf, r_cut, f_cut).select("customer_id", "segment")
 
 
+def segment_migration(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Users per pair of earlier and later segment, with their share of the earlier one; users without one count as ``new``."""
+    moved = after.withColumnRenamed("segment", "to_segment").join(before.withColumnRenamed("segment", "from_segment"), "customer_id", "left")
+    pairs = moved.groupBy(F.coalesce("from_segment", F.lit("new")).alias("from_segment"), "to_segment").agg(F.count(F.lit(1)).alias("users"))
+    everyone = F.sum("users").over(Window.partitionBy("from_segment"))
+    return pairs.withColumn("share", ratio(F.col("users"), everyone))
+
+
 def segment_counts(segments: DataFrame) -> DataFrame:
     """Users per segment."""
     return segments.groupBy("segment").agg(F.count("customer_id").alias("users")).orderBy("segment")
@@ -263,7 +271,7 @@ def growth_scorecard(log: DataFrame, as_of: str = DEFAULT_PERIOD.as_of) -> DataF
 
 # DuckDB reference SQL for the tests (see ``cleaning.over_clean_log``).  Whole
 # hours are counted with ``date_sub``, which truncates like Spark's diff.
-_RF = """
+SEGMENTED_USERS = """
 , rf AS (
   SELECT customer_id, date_sub('hour', max(event_ts), TIMESTAMP '2017-12-04 00:00:00') AS recency_hours,
          count(*) AS frequency
@@ -278,7 +286,7 @@ _RF = """
   FROM rf, cuts)
 """
 
-RECENCY_FREQUENCY_SQL = over_clean_log(_RF + "SELECT customer_id, recency_hours, frequency FROM rf")
+RECENCY_FREQUENCY_SQL = over_clean_log(SEGMENTED_USERS + "SELECT customer_id, recency_hours, frequency FROM rf")
 
 RECENCY_FREQUENCY_BUYS_SQL = over_clean_log("""
 SELECT customer_id, date_sub('hour', max(event_ts), TIMESTAMP '2017-12-04 00:00:00') AS recency_hours,
@@ -286,12 +294,12 @@ SELECT customer_id, date_sub('hour', max(event_ts), TIMESTAMP '2017-12-04 00:00:
 FROM L WHERE behavior = 'buy' GROUP BY customer_id
 """)
 
-RECENCY_MEDIAN_SQL = over_clean_log(_RF + "SELECT CAST(median(recency_hours) AS DOUBLE) AS recency_median FROM rf")
-FREQUENCY_MEDIAN_SQL = over_clean_log(_RF + "SELECT CAST(median(frequency) AS DOUBLE) AS frequency_median FROM rf")
-CUSTOMER_SEGMENTS_SQL = over_clean_log(_RF + "SELECT customer_id, segment FROM seg")
-SEGMENT_COUNTS_SQL = over_clean_log(_RF + "SELECT segment, count(*) AS users FROM seg GROUP BY segment")
+RECENCY_MEDIAN_SQL = over_clean_log(SEGMENTED_USERS + "SELECT CAST(median(recency_hours) AS DOUBLE) AS recency_median FROM rf")
+FREQUENCY_MEDIAN_SQL = over_clean_log(SEGMENTED_USERS + "SELECT CAST(median(frequency) AS DOUBLE) AS frequency_median FROM rf")
+CUSTOMER_SEGMENTS_SQL = over_clean_log(SEGMENTED_USERS + "SELECT customer_id, segment FROM seg")
+SEGMENT_COUNTS_SQL = over_clean_log(SEGMENTED_USERS + "SELECT segment, count(*) AS users FROM seg GROUP BY segment")
 
-SEGMENT_SHARE_SQL = over_clean_log(_RF + """
+SEGMENT_SHARE_SQL = over_clean_log(SEGMENTED_USERS + """
 , c AS (SELECT segment, CASE WHEN segment LIKE 'key%' THEN 'key' ELSE 'general' END AS tier, count(*) AS users
         FROM seg GROUP BY segment)
 SELECT segment, tier, users, CAST(users AS DOUBLE) / (SELECT sum(users) FROM c) AS share,
@@ -299,19 +307,19 @@ SELECT segment, tier, users, CAST(users AS DOUBLE) / (SELECT sum(users) FROM c)
 FROM c
 """)
 
-SEGMENT_GOODS_SQL = over_clean_log(_RF + """
+SEGMENT_GOODS_SQL = over_clean_log(SEGMENTED_USERS + """
 SELECT goods_id, count(*) AS buy_times FROM L
 WHERE behavior = 'buy' AND customer_id IN (SELECT customer_id FROM seg WHERE segment = 'key_value')
 GROUP BY goods_id
 """)
 
-SEGMENT_CATEGORIES_SQL = over_clean_log(_RF + """
+SEGMENT_CATEGORIES_SQL = over_clean_log(SEGMENTED_USERS + """
 SELECT category, count(*) AS buy_times FROM L
 WHERE behavior = 'buy' AND customer_id IN (SELECT customer_id FROM seg WHERE segment = 'key_value')
 GROUP BY category
 """)
 
-SEGMENT_TOP_PICKS_SQL = over_clean_log(_RF + """
+SEGMENT_TOP_PICKS_SQL = over_clean_log(SEGMENTED_USERS + """
 , b AS (SELECT * FROM L WHERE behavior = 'buy' AND customer_id IN (SELECT customer_id FROM seg WHERE segment = 'key_value'))
 , picks AS (
   SELECT 'goods' AS kind, goods_id AS id, count(*) AS buy_times FROM b GROUP BY goods_id
@@ -321,7 +329,7 @@ SELECT kind, id, buy_times, CAST(rank AS INTEGER) AS rank FROM (
 WHERE rank <= 3
 """)
 
-SEGMENT_FUNNEL_SQL = over_clean_log(_RF + """
+SEGMENT_FUNNEL_SQL = over_clean_log(SEGMENTED_USERS + """
 SELECT segment, count(DISTINCT s.customer_id) AS users,
        count(*) FILTER (WHERE behavior = 'pv') AS pv, count(*) FILTER (WHERE behavior = 'fav') AS fav,
        count(*) FILTER (WHERE behavior = 'cart') AS cart, count(*) FILTER (WHERE behavior = 'buy') AS buy,
@@ -331,7 +339,7 @@ SELECT segment, count(DISTINCT s.customer_id) AS users,
 FROM seg s JOIN L ON L.customer_id = s.customer_id GROUP BY segment
 """)
 
-SEGMENT_HOURLY_ACTIVITY_SQL = over_clean_log(_RF + """
+SEGMENT_HOURLY_ACTIVITY_SQL = over_clean_log(SEGMENTED_USERS + """
 SELECT g.segment, CAST(h.range AS INTEGER) AS event_hour,
        count(L.tsp) AS events, count(L.tsp) FILTER (WHERE L.behavior = 'buy') AS buy
 FROM (SELECT DISTINCT segment FROM seg) g CROSS JOIN range(24) h
@@ -340,10 +348,10 @@ LEFT JOIN L ON L.customer_id = s.customer_id AND L.event_hour = h.range
 GROUP BY g.segment, h.range
 """)
 
-USER_FREQUENCY_HISTOGRAM_SQL = over_clean_log(_RF + "SELECT frequency, count(*) AS users FROM rf GROUP BY frequency")
-RECENCY_HISTOGRAM_SQL = over_clean_log(_RF + "SELECT recency_hours, count(*) AS users FROM rf GROUP BY recency_hours")
+USER_FREQUENCY_HISTOGRAM_SQL = over_clean_log(SEGMENTED_USERS + "SELECT frequency, count(*) AS users FROM rf GROUP BY frequency")
+RECENCY_HISTOGRAM_SQL = over_clean_log(SEGMENTED_USERS + "SELECT recency_hours, count(*) AS users FROM rf GROUP BY recency_hours")
 
-GROWTH_SCORECARD_SQL = over_clean_log(_RF + """
+GROWTH_SCORECARD_SQL = over_clean_log(SEGMENTED_USERS + """
 , u AS (SELECT customer_id, bool_or(behavior IN ('fav', 'cart', 'buy')) AS engaged,
                bool_or(behavior = 'pv') AS viewed, bool_or(behavior = 'buy') AS bought FROM L GROUP BY customer_id)
 , gb AS (SELECT goods_id, count(*) AS n FROM L WHERE behavior = 'buy' GROUP BY goods_id)
@@ -366,3 +374,18 @@ UNION ALL SELECT 'revenue', 'goods_repurchase_rate',
 UNION ALL SELECT 'revenue', 'category_repurchase_rate',
        (SELECT CAST(count(*) FILTER (WHERE n >= 2) AS DOUBLE) / nullif(count(*), 0) FROM cb)
 """)
+
+SEGMENT_MIGRATION_SQL = over_clean_log("""
+, b AS (SELECT customer_id, date_sub('hour', max(event_ts), TIMESTAMP '2017-12-02 00:00:00') AS r, count(*) AS f
+        FROM L WHERE event_ts < TIMESTAMP '2017-12-02 00:00:00' GROUP BY ALL)
+, a AS (SELECT customer_id, date_sub('hour', max(event_ts), TIMESTAMP '2017-12-04 00:00:00') AS r, count(*) AS f FROM L GROUP BY ALL)
+, s AS (SELECT 'b' AS state, *, median(r) OVER () AS mr, median(f) OVER () AS mf FROM b
+        UNION ALL SELECT 'a', *, median(r) OVER (), median(f) OVER () FROM a)
+, g AS (SELECT state, customer_id, CASE WHEN r < mr AND f > mf THEN 'key_value' WHEN f > mf THEN 'key_retain'
+                                        WHEN r < mr THEN 'general_develop' ELSE 'general_winback' END AS segment FROM s)
+, m AS (SELECT coalesce(x.segment, 'new') AS from_segment, y.segment AS to_segment
+        FROM g y LEFT JOIN g x ON x.customer_id = y.customer_id AND x.state = 'b' WHERE y.state = 'a')
+SELECT from_segment, to_segment, count(*) AS users,
+       CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY from_segment) AS share
+FROM m GROUP BY from_segment, to_segment
+""")

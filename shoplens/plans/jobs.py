@@ -6,10 +6,13 @@ writes a new version and readers see only the newest one.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import clustering, cleaning, cohorts, copurchase, propensity, sampling, sequences, sessions, value
+from shoplens.functions import wall_clock
+from shoplens.operators import campaigns, clustering, cleaning, cohorts, copurchase, propensity, recommend, sampling, sequences, sessions, value, visitors
 from shoplens.operators import orders as order_reports
 from shoplens.plans.inputs import clean, feed, lines, orders, raw_log
 from shoplens.plans.outputs import default_output
@@ -113,6 +116,65 @@ def publish_rfm_value(spark: SparkSession, data_dir: str, out_dir: str | None =
     return read_table(spark, f"{out_dir}/profile", publish_table(profile, f"{out_dir}/profile"))
 
 
+def publish_price_history(spark: SparkSession, data_dir: str, table_dir: str | None = None, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Publish each item's price periods with their orders and views, and return them.
+
+    A run with newer orders publishes a history in which open periods are closed and new ones added.
+    """
+    table_dir = table_dir or default_output(spark, "price_history", data_dir)
+    history = order_reports.price_history(orders(spark, data_dir, period), clean(spark, data_dir, period))
+    return read_table(spark, table_dir, publish_table(history, table_dir))
+
+
+def similar_user_picks(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 20) -> DataFrame:
+    """Publish items suggested by similar buyers' orders, and return them.
+
+    Run ``current`` learns from all orders; run ``backtest`` withholds each buyer's latest item, and
+    ``accuracy`` tells how many of these it suggests.
+    """
+    out_dir = out_dir or default_output(spark, "similar_user_picks", data_dir)
+    owned = recommend.latest_purchases(orders(spark, data_dir)).checkpoint()
+    pair = ["customer_id", "goods_id"]
+    learned = {"backtest": owned.where("not latest").select(*pair), "current": owned.select(*pair)}
+    runs = [recommend.similar_user_picks(rows, k).select(F.lit(run).alias("run"), "customer_id", "rank", "goods_id") for run, rows in learned.items()]
+    picks = read_table(spark, f"{out_dir}/picks", publish_table(runs[0].unionByName(runs[1]), f"{out_dir}/picks"))
+    suggested = picks.where("run = 'backtest'").select(*pair, F.lit(True).alias("hit"))
+    accuracy = owned.where("latest").join(suggested, pair, "left").agg(F.count("hit").alias("hits"), F.count(F.lit(1)).alias("withheld"))
+    publish_table(accuracy, f"{out_dir}/accuracy")
+    return picks
+
+
+# Campaigns and visitors ---------------------------------------------------------------
+
+def publish_campaign_list(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the ``contacts`` of each category's campaign and how many there are, and return the contacts."""
+    out_dir = out_dir or default_output(spark, "campaign_list", data_dir)
+    log = clean(spark, data_dir)
+    found = campaigns.campaign_list(log, value.customer_segments(value.recency_frequency(log, DEFAULT_PERIOD.as_of)))
+    contacts = read_table(spark, f"{out_dir}/contacts", publish_table(found, f"{out_dir}/contacts"))
+    publish_table(campaigns.listed_users(contacts), f"{out_dir}/listed_users")
+    return contacts
+
+
+def stored_summaries(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The newest visitor summary of each day."""
+    stored = table_or_nothing(spark, table_dir, f"{visitors.SUMMARY}, written long")
+    newest = stored.groupBy("event_date").agg(F.max("written").alias("written"))
+    return stored.join(F.broadcast(newest), ["event_date", "written"]).drop("written")
+
+
+def visitor_ranges(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Visitors and buyers of every range of days, answered from stored daily summaries.
+
+    Only days that are new or have gained events since are read and summarised.
+    """
+    table_dir = table_dir or default_output(spark, "visitor_summaries", data_dir)
+    changed = visitors.changed_days(clean(spark, data_dir), stored_summaries(spark, table_dir))
+    new = visitors.daily_summaries(changed).withColumn("written", F.lit(time.time_ns() // 1_000))
+    new.write.mode("append").parquet(table_dir)
+    return visitors.visitor_ranges(stored_summaries(spark, table_dir))
+
+
 # All sources in one log ---------------------------------------------------------------
 
 def consolidate_clean_log(spark: SparkSession, data_dir: str, table_dir: str | None = None, period: Period = DEFAULT_PERIOD) -> DataFrame:
@@ -199,6 +261,20 @@ def sample_user_subset(spark: SparkSession, data_dir: str, fraction: float = 0.0
     return sampling.sample_users(clean(spark, data_dir), fraction)
 
 
+def split_working_subsets(spark: SparkSession, data_dir: str, table_dir: str | None = None, n: int = 200_000) -> DataFrame:
+    """Publish the clean log in subsets of ``n`` rows by user and time, each in a folder of its own, and return it."""
+    table_dir = table_dir or default_output(spark, "working_subsets", data_dir)
+    return read_table(spark, table_dir, publish_table(sampling.working_subsets(clean(spark, data_dir), n), table_dir, ("subset",)))
+
+
+def segment_migration(spark: SparkSession, data_dir: str, before: str = "2017-12-02 00:00:00") -> DataFrame:
+    """How users moved between segments from the time ``before`` to the end of the period."""
+    log = clean(spark, data_dir)
+    earlier = log.where(F.col("event_ts") < wall_clock(before))
+    states = [value.customer_segments(value.recency_frequency(rows, as_of)) for rows, as_of in ((earlier, before), (log, DEFAULT_PERIOD.as_of))]
+    return value.segment_migration(*states)
+
+
 def daily_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.daily_new_users(clean(spark, data_dir))
 
@@ -290,10 +366,8 @@ def export_report(spark: SparkSession, data_dir: str, folder: str | None = None)
     report gets its own folder named after it inside a new run folder, so
     earlier exports are never touched.
     """
-    import time as _time
-
     base = folder or default_output(spark, "report_csv", data_dir)
-    run_dir = f"{base}/run-{_time.time_ns() // 1_000}"
+    run_dir = f"{base}/run-{time.time_ns() // 1_000}"
     log = clean(spark, data_dir).checkpoint()
     written = []
     for name, build in _report_builders().items():

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import cleaning, funnel, journeys, patterns, products, sequences, traffic, value
+from shoplens.operators import cleaning, funnel, heavy_hitters, journeys, patterns, products, sequences, traffic, value
 from shoplens.operators import orders as order_reports
 from shoplens.plans.inputs import clean, orders, raw_log
 from shoplens.schema import DEFAULT_PERIOD
@@ -179,7 +179,7 @@ def top_bought_goods(spark: SparkSession, data_dir: str, k: int = 20) -> DataFra
 
 
 def approx_top_viewed_goods(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    return products.top_goods(clean(spark, data_dir), "pv", k)
+    return heavy_hitters.approx_top_goods(clean(spark, data_dir), "pv", k)
 
 
 def top_goods_per_category(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
@@ -292,6 +292,10 @@ def promotion_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.promotion_effect(clean(spark, data_dir))
 
 
+def category_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.category_surges(clean(spark, data_dir))
+
+
 # Orders ---------------------------------------------------------------------------
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,3 +304,7 @@ def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basket_rules(spark: SparkSession, data_dir: str, min_baskets: int = 2) -> DataFrame:
     return order_reports.basket_rules(orders(spark, data_dir), min_baskets)
+
+
+def order_last_action(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_reports.order_last_action(orders(spark, data_dir), clean(spark, data_dir))
