@@ -30,6 +30,9 @@ def clean(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -
     """
     published = spark.conf.get(CLEAN_LOG_SETTING, None)
     if published:
+        source = read_table(spark, f"{published}_audit").first()
+        if source["data_dir"] != data_dir.rstrip("/") or source["tz"] != period.tz or not source["start"] <= period.start <= period.end <= source["end"]:
+            raise ValueError(f"{published} holds {source['data_dir']} from {source['start']} to {source['end']} ({source['tz']}), not {data_dir} in {period}")
         return keep_window(read_table(spark, published), period).select(*CLEAN_COLUMNS)
     return clean_log(raw_log(spark, data_dir), period)
 
@@ -39,9 +42,19 @@ def lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "behavior_lines")).select("source_file", "line_no", "line")
 
 
+def feed_session(spark: SparkSession) -> SparkSession:
+    """A session like ``spark`` in which a message may repeat a JSON key; the last one counts."""
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if own.conf.isModifiable(name):
+            own.conf.set(name, value)
+    own.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return own
+
+
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The behavior feed dump, read as a bounded table."""
-    return spark.read.parquet(table_path(data_dir, "behavior_feed")).select(
+    return feed_session(spark).read.parquet(table_path(data_dir, "behavior_feed")).select(
         "feed_partition", "feed_offset", "arrival_ts", "msg_key", "payload"
     )
 

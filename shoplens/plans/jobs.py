@@ -39,7 +39,7 @@ def load_clean_log(
     """Clean the raw log, publish it partitioned by ``event_date``, and return it.
 
     Before cleaning, the repeated rows and the non-NULL values per column are
-    counted and published beside the table (``<table_dir>_audit``).  After
+    counted and published beside the table (``<table_dir>_audit``), with the source and period.  After
     writing, the table's time range is checked against the period.
     """
     table_dir = table_dir or default_output(spark, "clean_log", data_dir)
@@ -53,6 +53,7 @@ def load_clean_log(
         *counts.columns,
         dups.select("duplicate_groups").scalar().alias("duplicate_groups"),
         dups.select("removable_copies").scalar().alias("removable_copies"),
+        *[F.lit(text).alias(name) for name, text in {"data_dir": data_dir.rstrip("/"), "tz": period.tz, "start": period.start, "end": period.end}.items()],
     )
     publish_table(audit, f"{table_dir}_audit")
     version = publish_table(cleaning.clean_log(raw, period), table_dir, ("event_date",))

@@ -8,24 +8,23 @@ Progress lives under ``spark.checkpoint.dir``; tables under the output root.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from shoplens.plans.inputs import feed_session
 from shoplens.plans.outputs import default_checkpoint, default_output
-from shoplens.sources.tables import table_or_nothing
 from shoplens.streaming.feed import (
-    BATCH_ID,
     LIVE_AGGREGATES,
     QUARANTINE_SCHEMA,
     IngestPaths,
     events_stream,
-    latest_rows,
+    live_table,
     read_events,
     read_feed_stream,
     start_ingest,
     start_live_aggregate,
 )
 
-FEED_FILE = "behavior_feed.parquet"
+# Written as a pattern, the name stands for a single file and for a folder of files alike.
+FEED_TABLE = "behavior_feed.parque[t]"
 
 
 def _ingest(spark: SparkSession, data_dir: str) -> IngestPaths:
@@ -34,7 +33,7 @@ def _ingest(spark: SparkSession, data_dir: str) -> IngestPaths:
         quarantine=default_output(spark, "feed_quarantine", data_dir),
         checkpoint=default_checkpoint(spark, "feed_ingest", data_dir),
     )
-    stream = read_feed_stream(spark, data_dir, file_glob=FEED_FILE)
+    stream = read_feed_stream(feed_session(spark), f"{data_dir}/{FEED_TABLE}")
     for query in start_ingest(stream, paths):
         query.awaitTermination()
     return paths
@@ -52,14 +51,10 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _live(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     paths = _ingest(spark, data_dir)
-    agg = LIVE_AGGREGATES[name]
-    updates = default_output(spark, f"live_{name}", data_dir)
+    agg, tables = LIVE_AGGREGATES[name], default_output(spark, f"live_{name}", data_dir)
     events = events_stream(spark, paths.events)
-    query = start_live_aggregate(events, agg, updates, default_checkpoint(spark, f"live_{name}", data_dir))
-    query.awaitTermination()
-    schema = agg.aggregate(read_events(spark, paths.events)).schema.add(BATCH_ID, "long")
-    log = table_or_nothing(spark, updates, schema)
-    return agg.result(latest_rows(log, agg.keys))
+    start_live_aggregate(events, agg, tables, default_checkpoint(spark, f"live_{name}", data_dir)).awaitTermination()
+    return live_table(spark, agg, tables)
 
 
 def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,4 +78,9 @@ def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_recency_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _live(spark, data_dir, "recency_frequency").where(F.col("customer_id").isNotNull())
+    return _live(spark, data_dir, "recency_frequency")
+
+
+def stream_cart_reminders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reminders of items left in the cart for four hours; ``due_reminders`` picks those to send by now."""
+    return _live(spark, data_dir, "cart_reminders")

@@ -72,6 +72,29 @@ def read_table(spark: SparkSession, path: str, version: int | None = None) -> Da
     return df.where(F.col(VERSION_COLUMN) == entry[VERSION_COLUMN]).select(*schema.names)
 
 
+# Live tables ---------------------------------------------------------------------------
+#
+# A live table is kept in slices.  Rewriting a slice adds files with a new ``written`` number and then
+# an entry in ``<path>_slices``; the newest entry of each slice counts, so readers never see half a slice.
+
+SLICE, WRITTEN = "slice", "written"
+
+
+def write_slices(rows: DataFrame, slices: DataFrame, path: str) -> None:
+    """Replace the given ``slices`` of a live table by ``rows``, whose column ``slice`` names the one each belongs to."""
+    written = F.lit(time.time_ns() // 1_000).alias(WRITTEN)
+    rows.select("*", written).hint("rebalance", SLICE).write.mode("append").partitionBy(WRITTEN, SLICE).parquet(path)
+    slices.select(SLICE, written).write.mode("append").parquet(f"{path}_slices")
+
+
+def read_slices(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The current rows of a live table with their ``slice``; none before its first write."""
+    entries = table_or_nothing(spark, f"{path}_slices", f"{SLICE} string, {WRITTEN} long")
+    newest = entries.groupBy(SLICE).agg(F.max(WRITTEN).alias(WRITTEN))
+    stored = T.StructType([*schema, T.StructField(WRITTEN, T.LongType()), T.StructField(SLICE, T.StringType())])
+    return table_or_nothing(spark, path, stored).join(F.broadcast(newest), [SLICE, WRITTEN]).select(*schema.names, SLICE)
+
+
 def table_or_nothing(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
     """The table at ``path``, or no rows before its first load."""
     try:

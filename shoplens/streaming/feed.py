@@ -7,13 +7,12 @@ Two layers, each one streaming query with one stateful operator:
    so a late redelivery is still recognised) and appended to the clean event
    table through Spark's file sink, whose commit log makes the output
    exactly-once across restarts.  Invalid messages go to a quarantine table.
-2. **Live aggregates.**  Each aggregate streams from the clean event table,
-   keeps per-key totals in the state store (no watermark: late events
-   update their rows instead of being dropped) and appends the changed rows
-   of each micro-batch, tagged with the batch id, to an update log.  The
-   current result is the latest row per key, rolled up where a distinct
-   count is needed.  A replayed batch rewrites identical rows, so restarts
-   never double count.
+2. **Live tables.**  Each aggregate streams from the clean event table and keeps
+   per-key totals in the state store (no watermark: late events update their
+   rows instead of being dropped).  Every micro-batch merges its changed rows
+   into the ``state`` table and renews the ``result`` table, both kept in slices
+   of which only the touched ones are rewritten.  A replayed batch brings
+   the same totals again, so restarts never double count.
 
 At scale the state store should be RocksDB
 (``spark.sql.streaming.stateStore.providerClass``), and checkpoints must be
@@ -29,13 +28,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.functions import local_time
+from shoplens.functions import local_time, wall_clock
+from shoplens.operators.cleaning import window_bounds
 from shoplens.operators.products import top_k
 from shoplens.operators.sessions import DEFAULT_GAP, sessions_from_blocks
 from shoplens.schema import CLEAN_COLUMNS, DEFAULT_PERIOD, FEED_SCHEMA, RAW_COLUMNS, RAW_LOG_SCHEMA, Period
 from shoplens.sources.feed import invalid_messages, parse_feed, valid_events
-
-BATCH_ID = "batch_id"
+from shoplens.sources.tables import SLICE, read_slices, write_slices
 
 
 # Sources -----------------------------------------------------------------------------
@@ -116,40 +115,62 @@ def events_stream(spark: SparkSession, events_dir: str) -> DataFrame:
     return spark.readStream.schema(EVENTS_SCHEMA).parquet(events_dir)
 
 
-# Live aggregates -----------------------------------------------------------------------
+# Live tables -----------------------------------------------------------------------
 
 @dataclass(frozen=True)
 class LiveAggregate:
-    """A keyed streaming aggregate and how its latest rows become the result."""
+    """A keyed streaming aggregate and how its rows become the result.
+
+    ``slice`` is an SQL expression that tells which slice of the tables a row belongs to, for state and
+    result alike; with ``whole`` the result needs all slices and is one slice itself.
+    """
 
-    name: str
     keys: tuple[str, ...]
     aggregate: Callable[[DataFrame], DataFrame]
     result: Callable[[DataFrame], DataFrame]
-
-
-def start_live_aggregate(events: DataFrame, agg: LiveAggregate, updates_dir: str, checkpoint: str, available_now: bool = True):
-    """Run ``agg`` over an event stream, appending changed rows per batch."""
-
-    def append_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(updates_dir)
-
+    slice: str
+    whole: bool = False
+
+
+def merge_batch(batch: DataFrame, agg: LiveAggregate, tables_dir: str) -> None:
+    """Put the changed totals of a micro-batch in the place of the stored ones and renew the results they touch."""
+    spark, state_dir = batch.sparkSession, f"{tables_dir}/state"
+    changed = batch.withColumn(SLICE, F.expr(agg.slice)).persist()
+    try:
+        slices = changed.select(SLICE).distinct()
+        if slices.isEmpty():
+            return
+        stored = read_slices(spark, state_dir, batch.schema).join(F.broadcast(slices), SLICE, "left_semi")
+        unchanged = stored.join(changed.select(*agg.keys), [*agg.keys], "left_anti")
+        write_slices(unchanged.unionByName(changed), slices, state_dir)
+        state = read_slices(spark, state_dir, batch.schema)
+        if agg.whole:
+            slices = spark.range(1).select(F.lit("all").alias(SLICE))
+            result = agg.result(state.drop(SLICE)).withColumn(SLICE, F.lit("all"))
+        else:
+            result = agg.result(state.join(F.broadcast(slices), SLICE, "left_semi").drop(SLICE)).withColumn(SLICE, F.expr(agg.slice))
+        write_slices(result, slices, f"{tables_dir}/result")
+    finally:
+        changed.unpersist()
+
+
+def start_live_aggregate(events: DataFrame, agg: LiveAggregate, tables_dir: str, checkpoint: str, available_now: bool = True):
+    """Run ``agg`` over an event stream and keep its live tables under ``tables_dir`` current."""
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
     return (
         agg.aggregate(events)
         .writeStream.outputMode("update")
-        .foreachBatch(append_batch)
+        .foreachBatch(lambda batch, _: merge_batch(batch, agg, tables_dir))
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
     )
 
 
-def latest_rows(updates: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """The newest row per key of an update log (replayed batches hold equal rows)."""
-    values = [c for c in updates.columns if c not in keys and c != BATCH_ID]
-    newest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_ID)).alias("v"))
-    return newest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+def live_table(spark: SparkSession, agg: LiveAggregate, tables_dir: str) -> DataFrame:
+    """The current result of a live aggregate, one row per key."""
+    no_events = spark.createDataFrame([], EVENTS_SCHEMA)
+    return read_slices(spark, f"{tables_dir}/result", agg.result(agg.aggregate(no_events)).schema).drop(SLICE)
 
 
 def _daily_activity_state(events: DataFrame) -> DataFrame:
@@ -217,8 +238,6 @@ def _rf_state(events: DataFrame) -> DataFrame:
 
 
 def _rf_result(rows: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    from shoplens.functions import wall_clock
-
     last_ts = local_time("last_tsp", period.tz)
     return rows.select(
         "customer_id",
@@ -228,19 +247,43 @@ def _rf_result(rows: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
     )
 
 
-LIVE_AGGREGATES = {
-    "daily_activity": LiveAggregate("daily_activity", ("event_date", "customer_id"), _daily_activity_state, _daily_activity_result),
-    "hourly_counts": LiveAggregate(
-        "hourly_counts", ("event_date", "event_hour", "behavior", "customer_id"), _hourly_state, _hourly_result
-    ),
-    "behavior_counts": LiveAggregate("behavior_counts", ("behavior", "customer_id"), _behavior_state, _behavior_result),
-    "top_bought_goods": LiveAggregate("top_bought_goods", ("goods_id",), _bought_state, _bought_result),
-    "user_sessions": LiveAggregate("user_sessions", ("customer_id", "block"), _sessions_state, _sessions_result),
-    "recency_frequency": LiveAggregate("recency_frequency", ("customer_id",), _rf_state, _rf_result),
-}
+# A reminder is due this many seconds after an item was left in the cart.
+REMIND_AFTER = 4 * 3600
 
 
-def live_result(spark: SparkSession, agg: LiveAggregate, updates_dir: str) -> DataFrame:
-    """The current result of a live aggregate from its update log."""
-    return agg.result(latest_rows(spark.read.parquet(updates_dir), agg.keys))
+def _carts_state(events: DataFrame) -> DataFrame:
+    times = lambda behavior: F.collect_set(F.when(F.col("behavior") == behavior, F.col("tsp")))
+    return events.where(F.col("behavior").isin("cart", "buy")).groupBy("customer_id", "goods_id").agg(times("cart").alias("carts"), times("buy").alias("buys"))
 
+
+def _reminders(rows: DataFrame, wait: int = REMIND_AFTER, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Items that stay in the cart for ``wait`` seconds without a purchase or another cart event, if that is within the period."""
+    # A cart event is settled by whatever comes first at or after it: the next cart event or a purchase.
+    moments = F.array_sort(F.concat(
+        F.transform("carts", lambda t: F.struct(t.alias("tsp"), F.lit(0).alias("buy"))), F.transform("buys", lambda t: F.struct(t.alias("tsp"), F.lit(1).alias("buy")))
+    ))
+    steps = F.transform(moments, lambda m, i: F.struct(m["tsp"].alias("tsp"), m["buy"].alias("buy"), F.get("moments", i + 1)["tsp"].alias("next")))
+    left = rows.withColumn("moments", moments).select("customer_id", "goods_id", F.explode(steps).alias("m")).where("m.buy = 0")
+    due = F.col("m.tsp") + wait
+    waiting = left.where((due <= window_bounds(period)[1]) & (F.col("m.next").isNull() | (F.col("m.next") > due)))
+    return waiting.select("customer_id", "goods_id", local_time("m.tsp", period.tz).alias("cart_ts"), local_time(due, period.tz).alias("remind_ts"))
+
+
+def due_reminders(reminders: DataFrame, now: str) -> DataFrame:
+    """Reminders to send at the wall-clock time ``now``; those due later may still be withdrawn by a purchase."""
+    return reminders.where(F.col("remind_ts") <= wall_clock(now))
+
+
+_BY_DAY = "string(event_date)"
+# Users are spread over so many slices.
+_BY_USER = "string(pmod(hash(customer_id), 64))"
+
+LIVE_AGGREGATES = {
+    "daily_activity": LiveAggregate(("event_date", "customer_id"), _daily_activity_state, _daily_activity_result, _BY_DAY),
+    "hourly_counts": LiveAggregate(("event_date", "event_hour", "behavior", "customer_id"), _hourly_state, _hourly_result, _BY_DAY),
+    "behavior_counts": LiveAggregate(("behavior", "customer_id"), _behavior_state, _behavior_result, "behavior"),
+    "top_bought_goods": LiveAggregate(("goods_id",), _bought_state, _bought_result, "string(pmod(hash(goods_id), 64))", whole=True),
+    "user_sessions": LiveAggregate(("customer_id", "block"), _sessions_state, _sessions_result, _BY_USER),
+    "recency_frequency": LiveAggregate(("customer_id",), _rf_state, _rf_result, _BY_USER),
+    "cart_reminders": LiveAggregate(("customer_id", "goods_id"), _carts_state, _reminders, _BY_USER),
+}

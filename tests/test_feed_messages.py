@@ -1,11 +1,14 @@
 """Feed validation agrees with a direct reading of the message rules."""
 
+import datetime
 import json
 import os
 import re
 
 import pytest
 
+from shoplens.plans import jobs, streams
+from shoplens.schema import FEED_SCHEMA
 from shoplens.sources.feed import feed_lateness, parse_feed
 from tests.conftest import data_dir
 
@@ -115,3 +118,14 @@ def test_lateness_by_hand(spark):
         g = got[p]
         assert (g["messages"], g["invalid"], g["late"], g["max_lateness_seconds"]) == (s["messages"], s["invalid"], s["late"], s["max"])
         assert g["redelivered"] == s["valid"] - len(seen.get(p, ()))
+
+
+def test_messages_may_repeat_keys(spark, tmp_path):
+    # Made-up messages: an unrelated key twice, then invalid JSON.
+    payloads = ['{"x":1,"customer_id":1,"goods_id":2,"category":3,"behavior":"pv","tsp":1511539200,"x":2}', "{"]
+    rows = [(0, i, datetime.datetime(2017, 11, 25), "1", payload) for i, payload in enumerate(payloads)]
+    spark.createDataFrame(rows, FEED_SCHEMA).write.parquet(str(tmp_path / "behavior_feed.parquet"))
+    setting = spark.conf.get("spark.sql.variant.allowDuplicateKeys")
+    assert [tuple(r)[:5] for r in streams.ingest_feed(spark, str(tmp_path)).collect()] == [(1, 2, 3, "pv", 1511539200)]
+    assert jobs.feed_lateness(spark, str(tmp_path)).first().invalid == 1
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == setting

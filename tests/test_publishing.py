@@ -1,10 +1,14 @@
 """Published tables: reruns replace content and never add rows twice."""
 
+import shutil
 import tempfile
 
+import pytest
+
 from shoplens.operators.cleaning import out_of_window
 from shoplens.plans import jobs
 from shoplens.plans.inputs import clean
+from shoplens.schema import Period
 from shoplens.sources.log import read_log
 from tests.compare import normalized
 from tests.conftest import data_dir
@@ -78,13 +82,17 @@ def test_export_holds_every_report_with_its_header(spark, tmp_path):
     assert medians.columns == ["recency_median"] and medians.count() == written["recency_median"]["rows"] == 1
 
 
-def test_reports_read_the_published_log_when_it_is_set(spark, tmp_path):
+def test_reports_read_the_published_log_when_it_is_set(spark, tmp_path, monkeypatch):
     d, table = data_dir("sf0.001"), str(tmp_path / "log")
     want = normalized(clean(spark, d).collect())
     jobs.load_clean_log(spark, d, table)
     spark.conf.set("spark.shoplens.clean.log", table)
     try:
-        published = clean(spark, "no such folder")
-        assert normalized(published.collect()) == want
+        shutil.copytree(d, tmp_path / "other")
+        monkeypatch.setattr("shoplens.plans.inputs.clean_log", None)  # the raw log isn't cleaned again
+        assert normalized(clean(spark, d).collect()) == want
+        for folder, period in ((str(tmp_path / "other"), Period()), (d, Period(end="2017-12-05 00:00:00")), (d, Period(tz="UTC"))):
+            with pytest.raises(ValueError, match="holds"):
+                clean(spark, folder, period)
     finally:
         spark.conf.unset("spark.shoplens.clean.log")

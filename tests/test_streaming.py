@@ -1,19 +1,25 @@
 """Stream ingestion and live aggregates: batching and restarts don't change results."""
 
 import os
+import random
 import tempfile
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shoplens.functions import with_local_time
 from shoplens.operators import patterns, products, sessions, value
 from shoplens.schema import RAW_COLUMNS
 from shoplens.sources.feed import parse_feed, valid_events
 from shoplens.streaming.feed import (
     LIVE_AGGREGATES,
+    EVENTS_SCHEMA,
     IngestPaths,
     events_stream,
-    latest_rows,
+    due_reminders,
+    live_table,
+    merge_batch,
     read_events,
     read_feed_stream,
     start_ingest,
@@ -74,8 +80,52 @@ def test_ingest_in_batches_with_restart_matches_batch(spark):
     }
     for name, want_df in expected.items():
         agg = LIVE_AGGREGATES[name]
-        updates, ckpt = f"{root}/live_{name}", f"{root}/ckpt_{name}"
-        start_live_aggregate(events_stream(spark, paths.events), agg, updates, ckpt).awaitTermination()
-        start_live_aggregate(events_stream(spark, paths.events), agg, updates, ckpt).awaitTermination()
-        got_df = agg.result(latest_rows(spark.read.parquet(updates), agg.keys))
-        assert normalized(got_df.collect()) == normalized(want_df.select(*got_df.columns).collect()), name
+        tables, ckpt = f"{root}/live_{name}", f"{root}/ckpt_{name}"
+        for _ in range(2):
+            start_live_aggregate(events_stream(spark, paths.events), agg, tables, ckpt).awaitTermination()
+            got_df = live_table(spark, agg, tables)
+            assert normalized(got_df.collect()) == normalized(want_df.select(*got_df.columns).collect()), name
+
+
+def _events(spark, rows, folder):
+    """Made-up events as clean event files."""
+    table = spark.createDataFrame(rows, "customer_id long, goods_id long, category long, behavior string, tsp long")
+    with_local_time(table, "Asia/Shanghai").select(*EVENTS_SCHEMA.names).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_live_tables_after_late_events_replay_and_restart(spark, tmp_path):
+    folder, start = str(tmp_path / "events"), 1511539200
+    batches = [[(1, 1, 1, "pv", start), (2, 1, 1, "pv", start + 90_000)], [(1, 2, 1, "buy", start + 5), (3, 1, 1, "buy", start + 95_000)], [(1, 1, 1, "pv", start + 90_000)]]
+    for rows in batches:
+        _events(spark, rows, folder)
+        for name, batch_result in (("daily_activity", patterns.daily_activity), ("behavior_counts", None), ("cart_reminders", None)):
+            agg, tables = LIVE_AGGREGATES[name], str(tmp_path / name)
+            start_live_aggregate(events_stream(spark, folder), agg, tables, str(tmp_path / f"{name}-progress")).awaitTermination()
+            totals = agg.aggregate(read_events(spark, folder))
+            merge_batch(totals, agg, tables)  # a replay brings the same totals again
+            found = live_table(spark, agg, tables)
+            want = batch_result(read_events(spark, folder)) if batch_result else agg.result(totals)
+            assert normalized(found.collect()) == normalized(want.select(*found.columns).collect())
+
+
+def _plain_reminders(rows):
+    of = lambda behavior: {(c, g, t) for c, g, _, b, t in rows if b == behavior}
+    carts, buys = of("cart"), of("buy")
+    other = lambda c, g, t, found, least: any((c, g) == (x, y) and least <= z <= t + 14400 for x, y, z in found)
+    return {(c, g, t) for c, g, t in carts if t + 14400 <= 1512316800 and not other(c, g, t, buys, t) and not other(c, g, t, carts, t + 1)}
+
+
+def test_reminders_for_any_batches(spark, tmp_path):
+    rng = random.Random(5)
+    rows = [(rng.randrange(4), rng.randrange(3), rng.randrange(2), rng.choice(["cart", "cart", "buy", "pv"]), 1511539200 + 3600 * rng.randrange(216)) for _ in range(240)]
+    rows += [(9, 1, 1, "cart", 1512316800 - 14400), (9, 2, 1, "cart", 1512316801 - 14400), (9, 3, 1, "cart", 1511539200), (9, 3, 1, "buy", 1511539200)]
+    agg, folder, tables = LIVE_AGGREGATES["cart_reminders"], str(tmp_path / "events"), str(tmp_path / "live")
+    rng.shuffle(rows)
+    for end in (100, 101, len(rows)):
+        _events(spark, rows[{100: 0, 101: 100}.get(end, 101) : end], folder)
+        start_live_aggregate(events_stream(spark, folder), agg, tables, str(tmp_path / "progress")).awaitTermination()
+        found = live_table(spark, agg, tables)
+        seconds = lambda ts: int(ts.replace(tzinfo=ZoneInfo("Asia/Shanghai")).timestamp())
+        assert {(r.customer_id, r.goods_id, seconds(r.cart_ts)) for r in found.collect()} == _plain_reminders(rows[:end])
+    now = "2017-11-29 00:00:00"
+    assert {seconds(r.remind_ts) <= 1511884800 for r in due_reminders(found, now).collect()} == {True}
