@@ -1,15 +1,17 @@
 """Groups of near-duplicate embeddings, found through one small-world graph per shard.
 
 Equal vectors are represented once.  Every representative is searched in the
-graph of every shard.  The beam is widened until an audit against exact search
-finds no missing link and no missing nearest neighbour (which exist even where
-links are rare), and for a vector whose whole beam consists of links.
-Every link is verified by its exact cosine before components are formed.
+graph of every shard.  An audit plants links: it moves vectors of the shard to the
+least cosine that counts, and the beam is widened until the graph finds them.  So
+the audit tests what the search is for, however rare links are.  A vector
+whose whole beam consists of links may have more of them; it alone is compared with
+the whole shard.  Every link is verified by its exact cosine before components are formed.
 """
 
 from __future__ import annotations
 
 import pickle
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,11 +27,11 @@ LEAST_SHARDS = 4
 SHARD_VECTORS = 50_000
 QUERY_BLOCK = 8192
 AUDITED = 256
-#: So many nearest neighbours of every audited vector must be found.
-NEAREST = 4
-#: A beam compares up to so many links of each of its nodes; exact search is used where that is no less work.
-LINKS = 32
+#: Share of the planted links that must be found.
+RECALL = 0.99
 _WIDTH = 32
+#: The graph works in single precision; links are verified later.
+_SINGLE = 1e-5
 
 
 def _built(rows: pd.DataFrame) -> pd.DataFrame:
@@ -41,41 +43,51 @@ def _built(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"dimension": [int(rows["dimension"].iloc[0])], "shard": [int(rows["shard"].iloc[0])], "graph": [data]})
 
 
-def _pairs_found(graph: SmallWorld, units: np.ndarray, asked: np.ndarray, least: float) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Query rows and vector places that may link, with beams widened as far as needed."""
-    least -= 1e-5  # the graph works in single precision; links are verified later
-    audited = np.random.default_rng(3).permutation(len(asked))[:AUDITED]
-    exact = asked[audited] @ units.T
-    true = exact >= least
-    if len(units) > NEAREST:
-        true |= exact >= np.partition(exact, -NEAREST, axis=1)[:, -NEAREST, None]
+def _planted(units: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Places of some vectors, and vectors in random directions from them with a cosine of ``least``."""
+    rng = np.random.default_rng(3)
+    places = rng.permutation(len(units))[:AUDITED]
+    aside = rng.standard_normal((len(places), units.shape[1]))
+    aside -= (aside * units[places]).sum(axis=1)[:, None] * units[places]
+    aside /= np.maximum(lengths(aside), 1e-12)[:, None]
+    return places, least * units[places] + np.sqrt(1 - least * least) * aside
+
+
+def _search_width(graph: SmallWorld, units: np.ndarray, least: float) -> int:
+    """The narrowest beam, doubled from ``_WIDTH`` on, that finds the planted links."""
     width = _WIDTH
-    while width < len(units) // LINKS:
-        ids, sims = graph.search(asked[audited], width)
-        full = (sims >= least).all(axis=1)
-        found = np.zeros_like(true)
-        rows, beam = np.nonzero(ids >= 0)
-        found[rows, ids[rows, beam]] = True
-        if not (true & ~found)[~full].any():
+    places, planted = _planted(units, least)
+    while width < len(units):
+        ids, sims = graph.search(planted, width)
+        # A beam full of links is settled by comparison later.
+        found = (ids == places[:, None]).any(axis=1) | (sims >= least - _SINGLE).all(axis=1)
+        if found.mean() >= RECALL:
             break
         width *= 2
-    out, waiting = [], np.arange(len(asked))
-    while len(waiting) and width < len(units) // LINKS:
-        wider = []
-        for first in range(0, len(waiting), BATCH):
-            rows = waiting[first : first + BATCH]
+    return width
+
+
+def _compared(asked: np.ndarray, units: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """All links of some queries, by comparison with every vector of the shard."""
+    return np.nonzero(asked @ units.T >= least)
+
+
+def _pairs_found(graph: SmallWorld, units: np.ndarray, asked: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Query rows and places of the vectors that they may link with."""
+    width = _search_width(graph, units, least)
+    least -= _SINGLE
+    for first in range(0, len(asked), BATCH):
+        rows = np.arange(first, min(first + BATCH, len(asked)))
+        full = np.ones(len(rows), dtype=bool)  # a beam as wide as the shard is the shard
+        if width < len(units):
             ids, sims = graph.search(asked[rows], width)
             links = (sims >= least) & (ids >= 0)
             full = links.all(axis=1)
             at, beam = np.nonzero(links & ~full[:, None])
-            out.append((rows[at], ids[at, beam]))
-            wider.append(rows[full])
-        waiting, width = np.concatenate(wider), width * 4
-    for first in range(0, len(waiting), BATCH):  # all vectors of the shard, compared exactly
-        rows = waiting[first : first + BATCH]
-        at, place = np.nonzero(asked[rows] @ units.T >= least)
-        out.append((rows[at], place))
-    return out
+            yield rows[at], ids[at, beam]
+        if full.any():
+            at, places = _compared(asked[rows[full]], units, least)
+            yield rows[full][at], places
 
 
 def _linked(least: float):

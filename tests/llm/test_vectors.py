@@ -92,3 +92,18 @@ def test_graph_finds_close_vectors():
     unit = lambda x: x / np.linalg.norm(x, axis=1)[:, None]
     found, _ = small_world.SmallWorld(unit(base)).search(unit(close), 32)
     assert (found[:, 0] == np.arange(3000)).mean() > 0.98
+
+
+def test_the_graph_finds_links_without_comparing_whole_shards(monkeypatch):
+    rng = np.random.default_rng(6)
+    unit = lambda x: x / np.linalg.norm(x, axis=1)[:, None]
+    monkeypatch.setattr(vector_groups, "_compared", None)
+    spread = unit(rng.standard_normal((8000, 64)))
+    clustered = unit(np.repeat(rng.standard_normal((400, 64)), 20, axis=0) + 0.35 * rng.standard_normal((8000, 64)))
+    for units in (spread, clustered):
+        places, asked = vector_groups._planted(units, 0.955)
+        graph = small_world.SmallWorld(units)
+        assert vector_groups._search_width(graph, units, 0.95) <= 128
+        found = {pair for rows, at in vector_groups._pairs_found(graph, units, asked, 0.95) for pair in zip(rows.tolist(), at.tolist())}
+        true = set(zip(*(x.tolist() for x in np.nonzero(asked @ units.T >= 0.95))))
+        assert len(true) >= len(places) and len(found & true) >= 0.98 * len(true)
