@@ -317,7 +317,7 @@ def rf_kmeans_segments(spark: SparkSession, data_dir: str, k: int = 4) -> DataFr
 
 def _report_builders():
     """Reports written by ``export_report``, each a function of the clean log."""
-    from shoplens.operators import funnel, patterns, products, traffic
+    from shoplens.operators import funnel, journeys, patterns, products, traffic
 
     as_of = DEFAULT_PERIOD.as_of
     return {
@@ -357,6 +357,17 @@ def _report_builders():
             log, value.customer_segments(value.recency_frequency(log, as_of))
         ),
         "growth_scorecard": lambda log: value.growth_scorecard(log, as_of),
+        "goods_buy_counts": lambda log: products.buy_counts(log, "goods_id"),
+        "category_buy_counts": lambda log: products.buy_counts(log, "category"),
+        "recency_frequency": lambda log: value.recency_frequency(log, as_of),
+        "customer_segments": lambda log: value.customer_segments(value.recency_frequency(log, as_of)),
+        "segment_counts": lambda log: value.segment_counts(value.customer_segments(value.recency_frequency(log, as_of))),
+        "session_funnel": sequences.session_funnel,
+        "abandoned_carts": journeys.abandoned_carts,
+        "purchase_paths": journeys.purchase_paths,
+        "search_effort": journeys.search_effort,
+        "promotion_effect": journeys.promotion_effect,
+        "category_surges": journeys.category_surges,
     }
 
 
