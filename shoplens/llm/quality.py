@@ -101,7 +101,8 @@ def fit_quality(
     examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select(
         F.col("quality").cast("double").alias("label"), text_statistics(F.col("text")).alias("statistics")
     )
-    examples = settle(examples.coalesce(8)).withColumn("features", array_to_vector("statistics"))
+    # Every task reads its part of the documents; only the few statistics found are put together.
+    examples = settle(examples).coalesce(8).withColumn("features", array_to_vector("statistics"))
     seen = {row["label"]: row["count"] for row in examples.groupBy("label").count().collect()}
     if len(seen) < 2:
         return RuleEnsemble(20.0 if 0.0 not in seen else -20.0, {})
