@@ -2,11 +2,16 @@
 
 A document is compared with labelled examples by the exact cosine of TF-IDF
 vectors; the nearest ones vote, weighted by their similarity.  Terms are words
-and word beginnings (so inflected insults match), chosen by how strongly they
-go with either label.  The examples sit in an inverted index whose posting
-lists are cut into blocks with a largest weight each, so most blocks are
+and word beginnings (so inflected insults match): all that go with either label
+more often than chance explains.  The examples sit in an inverted index whose
+posting lists are cut into blocks with a largest weight each, so most blocks are
 skipped without changing the result.
 
+A cosine says which examples a document resembles, not how much there is to
+compare: one doubtful word looks like a page of them.  So a logistic curve turns
+the votes, the weight of the terms and the length of the text into a
+probability.  It is fitted on votes that each example gets from the others.
+
 The examples are a bounded sample (``max_examples`` for each label); document
 frequencies are counted over all documents.
 """
@@ -134,7 +139,8 @@ class ToxicityModel:
     toxic: np.ndarray
     example_ids: np.ndarray
     weights: tuple[float, float]
-    without_terms: float
+    #: Intercept, and factors of the three numbers that ``votes`` returns.
+    curve: np.ndarray
 
     def counts(self, texts: list[str | None]) -> list[dict[int, int]]:
         """How often each chosen term stands in each text."""
@@ -150,31 +156,59 @@ class ToxicityModel:
                 out[first + key // len(self.terms)][key % len(self.terms)] = times
         return out
 
-    def vector(self, counts: dict[int, int]) -> dict[int, float]:
+    def vector(self, counts: dict[int, int]) -> tuple[dict[int, float], float]:
+        """TF-IDF vector of length 1, and its length before."""
         raw = {t: (1 + np.log(n)) * self.idf[t] for t, n in counts.items()}
-        norm = np.sqrt(sum(w * w for w in raw.values()))
-        return {t: float(w / norm) for t, w in raw.items()} if norm else {}
-
-    def score(self, counts: dict[int, int]) -> tuple[float, list[int]]:
-        """Share of toxic votes, and the examples that voted."""
-        near = self.index.nearest(self.vector(counts), NEIGHBOURS) if counts and self.index else []
-        if not near:
-            return self.without_terms, []
-        votes = [self.without_terms * 0.5, (1 - self.without_terms) * 0.5]
+        norm = float(np.sqrt(sum(w * w for w in raw.values())))
+        return {t: float(w / norm) for t, w in raw.items()} if norm else {}, norm
+
+    def votes(self, counts: dict[int, int], characters: int, but: int | None = None) -> tuple[list[float], list[int]]:
+        """Log odds of the votes, weight of the terms and log length of the text; and the examples that voted.
+
+        The example with the id ``but`` has no vote.
+        """
+        vector, norm = self.vector(counts)
+        near = self.index.nearest(vector, NEIGHBOURS + (but is not None)) if vector and self.index else []
+        near = [(similarity, i) for similarity, i in near if self.example_ids[i] != but][:NEIGHBOURS]
+        # Half a vote, mostly for clean, keeps the odds finite.
+        toxic, clean = 0.05, 0.45
         for similarity, i in near:
-            label = int(self.toxic[i])
-            votes[1 - label] += similarity * self.weights[label]
-        return votes[0] / (votes[0] + votes[1]), [int(self.example_ids[i]) for _, i in near]
+            if self.toxic[i]:
+                toxic += similarity * self.weights[1]
+            else:
+                clean += similarity * self.weights[0]
+        return [float(np.log(toxic / clean)), norm, float(np.log1p(characters))], [int(self.example_ids[i]) for _, i in near]
+
+    def score(self, counts: dict[int, int], characters: int) -> tuple[float, list[int]]:
+        """Probability of a toxic text, and the examples that voted."""
+        seen, voters = self.votes(counts, characters)
+        return float(1 / (1 + np.exp(-np.clip(self.curve @ [1.0, *seen], -30, 30)))), voters
+
+
+def fit_curve(seen: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Logistic regression with a slight pull to zero: the intercept, then a factor for each column."""
+    x, weights = np.column_stack([np.ones(len(seen)), seen]), weights * len(weights) / weights.sum()
+    curve = np.zeros(x.shape[1])
+    for _ in range(50):
+        chance = 1 / (1 + np.exp(-np.clip(x @ curve, -30, 30)))
+        slope = x.T @ (weights * (labels - chance)) - curve
+        bend = (x * (weights * chance * (1 - chance))[:, None]).T @ x + np.eye(len(curve))
+        step = np.linalg.solve(bend, slope)
+        curve += step
+        if np.abs(step).max() < 1e-9:
+            break
+    return curve
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 3000, max_terms: int = 512, min_gain: float = 36.0
+    docs: DataFrame, labels: DataFrame, max_examples: int = 3000, min_gain: float = 15.0
 ) -> ToxicityModel:
     """Fit on at most ``max_examples`` labelled documents of each label.
 
     ``labels`` holds doc_id and toxic (0 or 1; rows with NULL are ignored).
-    A term is chosen when its log-likelihood ratio with the label reaches
-    ``min_gain``, the strongest ``max_terms`` first.
+    Every term counts whose log-likelihood ratio with the label reaches
+    ``min_gain``; chance alone gets there once in 10,000 terms.  Without
+    labelled examples every score is near 0.
     """
     labelled = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     totals = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
@@ -194,9 +228,9 @@ def fit_toxicity(
     a, b, total = F.col("a"), F.col("b"), max(1, n1 + n0)
     share = (a + b) / F.lit(float(total))
     gain = 2 * (part(a, share * n1) + part(b, share * n0) + part(n1 - a, (1 - share) * n1) + part(n0 - b, (1 - share) * n0))
-    top = counted.withColumn("gain", gain).where(F.col("gain") >= min_gain).orderBy(F.desc("gain"), "term").limit(max_terms)
+    top = counted.withColumn("gain", gain).where(F.col("gain") >= min_gain)
     terms = np.sort(np.array([r["term"] for r in top.collect()], dtype=np.int64).view(np.uint64))
-    model = ToxicityModel(terms, np.ones(len(terms)), None, np.empty(0), np.empty(0), (1.0, 1.0), 0.0)
+    model = ToxicityModel(terms, np.ones(len(terms)), None, np.empty(0), np.empty(0), (1.0, 1.0), np.array([-20.0, 0.0, 0.0, 0.0]))
 
     @F.pandas_udf("struct<terms:array<int>,times:array<int>>")
     def chosen(texts: pd.Series) -> pd.DataFrame:
@@ -211,30 +245,35 @@ def fit_toxicity(
         model.idf = np.log((docs.count() + 1) / (frequency + 1)) + 1
     rows = examples.select("doc_id", "toxic", chosen("text").alias("c")).orderBy("doc_id").collect()
     weights = (totals.get(0, 0) / max(1, n0), totals.get(1, 0) / max(1, n1))
-    bare = [0.0, 0.0]
-    for row in rows:
-        if not row["c"]["terms"]:
-            bare[row["toxic"]] += weights[row["toxic"]]
     rows = [r for r in rows if r["c"]["terms"]]
-    vectors = [model.vector(dict(zip(r["c"]["terms"], r["c"]["times"]))) for r in rows]
+    vectors = [model.vector(dict(zip(r["c"]["terms"], r["c"]["times"])))[0] for r in rows]
     model.index = BlockMaxIndex(vectors, len(terms)) if rows else None
     model.toxic = np.array([r["toxic"] for r in rows], dtype=np.int64)
     model.example_ids = np.array([r["doc_id"] for r in rows], dtype=np.int64)
     model.weights = weights
-    model.without_terms = bare[1] / (sum(bare) + 1)
+
+    @F.pandas_udf("array<double>")
+    def from_others(ids: pd.Series, texts: pd.Series) -> pd.Series:
+        return pd.Series([model.votes(c, len(text or ""), but=i)[0] for i, text, c in zip(ids, texts, model.counts(texts.tolist()))])
+
+    judged = examples.select("toxic", from_others("doc_id", "text").alias("seen")).toPandas()
+    if len(judged):
+        judged = judged.sort_values(["toxic", "seen"], ignore_index=True, key=lambda c: c.map(str))
+        labels_of = judged["toxic"].to_numpy(np.int64)
+        model.curve = fit_curve(np.array(judged["seen"].tolist()), labels_of, np.array(weights)[labels_of])
     return model
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:
     """Add a struct column: ``score`` (0 to 1) and ``evidence``, the ids of the examples that voted.
 
-    Whole texts are read.  NULL and empty texts get the score of documents
-    without any chosen term.  An existing column of that name is replaced.
+    Whole texts are read.  NULL and empty texts are scored as texts without any
+    chosen term.  An existing column of that name is replaced.
     """
 
     @F.pandas_udf("struct<score:double,evidence:array<long>>")
     def judged(texts: pd.Series) -> pd.DataFrame:
-        scores = [model.score(c) for c in model.counts(texts.tolist())]
+        scores = [model.score(c, len(text or "")) for text, c in zip(texts, model.counts(texts.tolist()))]
         return pd.DataFrame({"score": [s for s, _ in scores], "evidence": [e for _, e in scores]})
 
     return docs.withColumn(column, judged("text"))

@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,9 +13,9 @@ from tests.conftest import data_dir
 from tests.llm.rows import DOCS_SCHEMA, documents
 
 
-def _held_out(spark, report, column):
-    labels = spark.read.parquet(os.path.join(data_dir("sf0.01"), "labels.parquet"))
-    return report(spark, data_dir("sf0.01")).where("held_out").join(labels, "doc_id").select("predicted", F.col(column).alias("label")).where("label is not null").toPandas()
+def _held_out(spark, report, column, folder="sf0.01"):
+    labels = spark.read.parquet(os.path.join(data_dir(folder), "labels.parquet"))
+    return report(spark, data_dir(folder)).where("held_out").join(labels, "doc_id").select("predicted", F.col(column).alias("label")).where("label is not null").toPandas()
 
 
 def test_quality_on_held_out_labels(spark):
@@ -26,6 +27,16 @@ def test_toxicity_on_held_out_labels(spark):
     rows = _held_out(spark, toxicity.toxicity_report, "toxic")
     assert (rows[rows.label == 0].predicted == 0).all()
     assert (rows[rows.label == 1].predicted == 1).mean() > 0.6
+    rows = _held_out(spark, toxicity.toxicity_report, "toxic", "sf0.1")
+    assert (rows[rows.label == 0].predicted == 1).mean() < 0.01
+    assert (rows[rows.label == 1].predicted == 1).mean() >= 0.85
+
+
+def test_curve_gives_the_share_of_labels():
+    seen = np.repeat([[0.0], [1.0]], 1000, axis=0)
+    labels = np.concatenate([np.arange(1000) % 10 == 0, np.arange(1000) % 5 > 0]).astype(int)
+    at, factor = toxicity.fit_curve(seen, labels, np.ones(2000))
+    assert [1 / (1 + np.exp(-at)), 1 / (1 + np.exp(-at - factor))] == pytest.approx([0.1, 0.8], abs=0.01)
 
 
 @pytest.mark.parametrize("known", [0, 1, 2])
