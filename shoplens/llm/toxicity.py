@@ -32,7 +32,7 @@ from shoplens.llm.storage import settle
 from shoplens.llm.tokens import LETTER, SpanHasher, character_classes, chunks, code_points, owners, split_tokens
 
 BEGINNINGS = (4, 5, 6, 7, 8)
-BLOCK = 64
+BLOCK = 256
 NEIGHBOURS = 15
 #: A document is rejected from this score on.
 REJECT_FROM = 0.7
@@ -117,18 +117,22 @@ class BlockMaxIndex:
         if not terms:
             return []
         bounds = np.array([vector[t] for t in terms]) @ self.top[terms]
-        best: list[tuple[float, int]] = []
+        scores, ids = np.empty(0), np.empty(0, np.int64)
         for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == k and bounds[block] < best[-1][0] - 1e-9:
+            least = scores[-1] if len(scores) == k else 0.0
+            if bounds[block] <= 0 or bounds[block] < least - 1e-9:
                 break
             sums = np.zeros(BLOCK)
             for t in terms:
                 if (postings := self.lists.get((t, int(block)))) is not None:
                     sums[postings[0]] += vector[t] * postings[1]
-            hits = np.flatnonzero(sums)
-            best += [(round(float(sums[p]), 12), int(self.ids[block * BLOCK + p])) for p in hits]
-            best = sorted(best, key=lambda x: (-x[0], x[1]))[:k]
-        return best
+            sums = np.round(sums, 12)
+            hits = np.flatnonzero((sums > 0) & (sums >= least))
+            if len(hits):
+                scores, ids = np.append(scores, sums[hits]), np.append(ids, self.ids[block * BLOCK + hits])
+                best = np.lexsort((ids, -scores))[:k]
+                scores, ids = scores[best], ids[best]
+        return list(zip(scores.tolist(), ids.tolist()))
 
 
 @dataclass
