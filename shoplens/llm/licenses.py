@@ -1,7 +1,8 @@
 """License notices in texts, by ordered signature rules.
 
-A signature is a license name in a wording: an identifier line, a grant, or a
-mention.  Every name begins with fixed words, its keyword.  A signature is
+A signature is a license name in a wording (an identifier line, a grant, or a
+mention), or a passage of a license's own text or standard header.  Every name
+and passage begins with fixed words, its keyword.  A signature is
 tried only on texts with its keyword, and texts without any are skipped.  Where detections overlap, one
 that lies inside another of higher priority, or inside a longer one of the same
 priority, is dropped.
@@ -103,7 +104,30 @@ WORDINGS = (
     (1.0, "spdx license identifier {}"),
     (0.95, "(?:licen[cs]ed|released|distributed|published|available|provided|covered|offered) (?:under|by|with)(?: the)?(?: terms of)?(?: the)? {}(?: licen[cs]e)?"),
     (0.9, "(?:subject|according|pursuant) to(?: the)?(?: terms of)?(?: the)? {}(?: licen[cs]e)?"),
-    (0.8, "(?:the )?{} licen[cs]e"),
+    (0.8, "(?:the )?{} licen[cs]e(?! (?:plate|number|fee|holder)s? )"),
+)
+#: Label, passage and confidence for the texts and standard headers of licenses.
+#: Texts that begin alike differ in length, so the longest passage that fits wins.
+HEADER = " as published by the free software foundation (?:either )?version "
+PASSAGES = (
+    ("mit", "permission is hereby granted free of charge", 0.6),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy", 0.9),
+    ("ncsa", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal with the software", 0.97),
+    ("bsl-1", "permission is hereby granted free of charge to any person or organization obtaining a copy", 0.97),
+    ("bsd-2-clause", "redistribution and use in source and binary forms", 0.9),
+    ("bsd-3-clause", "redistribution and use in source and binary forms(?: [^ ]+){20,160}? endorse or promote products", 0.95),
+    ("bsd-4-clause", "redistribution and use in source and binary forms(?: [^ ]+){20,160}? must display the following acknowledge?ment(?: [^ ]+){5,80}? endorse or promote products", 0.97),
+    ("0bsd", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", 0.9),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that", 0.95),
+    ("postgresql", "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement", 0.95),
+    ("zlib", "this software is provided as is without any express or implied warranty in no event will the authors be held liable", 0.95),
+    ("unlicense", "this is free and unencumbered software released into the public domain", 0.97),
+    ("wtfpl", "do what the fuck you want to public license", 0.97),
+    ("gpl-2", f"gnu general public license{HEADER}2", 0.97),
+    ("gpl-3", f"gnu general public license{HEADER}3", 0.97),
+    ("agpl-3", f"gnu affero general public license{HEADER}3", 0.97),
+    ("lgpl-2.1", f"gnu lesser general public license{HEADER}2 1", 0.97),
+    ("lgpl-3", f"gnu lesser general public license{HEADER}3", 0.97),
 )
 #: Names with the word license in them, and a few others, are clear enough to count where they are merely mentioned.
 MENTION = 0.5
@@ -123,14 +147,15 @@ def _keyword(name: str) -> str:
 
 def _gate() -> str:
     """Pattern over raw texts that finds any keyword, whatever separates its words."""
-    keywords = {_keyword(name) for _, name in LICENSES} | {f" {words} " for words, _ in PHRASES}
+    keywords = {_keyword(name) for _, name in LICENSES} | {_keyword(words) for _, words, _ in PASSAGES} | {f" {words} " for words, _ in PHRASES}
     begun = sorted(k for k in keywords if not any(k != other and k.startswith(other) for other in keywords))
     return "(?i)(?<![a-z0-9])(?:" + "|".join(GAP.join(k.split()) + ("(?![a-z0-9])" if k.endswith(" ") else "") for k in begun) + ")"
 
 
 def signatures() -> list[tuple[str, str, str, float]]:
-    """Label, keyword, pattern and confidence of every rule: each name in each wording."""
+    """Label, keyword, pattern and confidence of every rule: each name in each wording, and each passage."""
     rules = [(label, _keyword(name), wording.format(name), sure) for label, name in LICENSES for sure, wording in WORDINGS]
+    rules += [(label, _keyword(words), words, sure) for label, words, sure in PASSAGES]
     return rules + [(label, _keyword(name), name, MENTION) for label, name in LICENSES if "licen" in name or label.startswith("cc-") or label in ("public-domain", "all-rights-reserved")]
 
 
@@ -150,13 +175,57 @@ def _found(words: Column) -> Column:
 
 
 def _uncovered(found: Column) -> Column:
-    """Detections that no stronger (or equally strong but longer) one contains."""
-    def covers(wide: Column, s: Column) -> Column:
-        around = (wide["start"] <= s["start"]) & (wide["end"] >= s["end"])
-        longer = wide["end"] - wide["start"] > s["end"] - s["start"]
-        return around & ((wide["sure"] > s["sure"]) | (wide["sure"] == s["sure"]) & longer)
+    """Detections by start that no stronger (or equally strong but longer) one contains.
+
+    One sweep: of the detections that began so far, the farthest end for each
+    confidence tells whether any of them contains the next one.
+    """
+    levels = sorted({sure for _, _, _, sure in signatures()})
+    ordered = F.sort_array(F.transform(found, lambda s: F.struct(
+        s["start"].alias("start"), (-s["end"]).alias("back"), (-s["sure"]).alias("doubt"), s["label"].alias("label")
+    )))
+    kept = "array<struct<start:int,end:int,label:string,sure:double>>"
+    first = F.struct(
+        F.array(*[F.struct(F.lit(sure).alias("sure"), F.lit(-1).alias("end"), F.lit(0).alias("back")) for sure in levels]).alias("reach"),
+        F.array().cast(kept).alias("kept"),
+    )
+
+    def step(state: Column, s: Column) -> Column:
+        start, end, sure = s["start"], -s["back"], -s["doubt"]
+
+        def covers(wide: Column) -> Column:
+            longer = (wide["end"] > end) | (wide["end"] == end) & (-wide["back"] < start)
+            return (wide["sure"] > sure) & (wide["end"] >= end) | (wide["sure"] == sure) & longer
+
+        def farther(wide: Column) -> Column:
+            own = F.struct(wide["sure"].alias("sure"), end.alias("end"), (-start).alias("back"))
+            return F.when(wide["sure"] == sure, F.greatest(wide, own)).otherwise(wide)
+
+        notice = F.struct(start.alias("start"), end.alias("end"), s["label"].alias("label"), sure.alias("sure"))
+        return F.struct(
+            F.transform(state["reach"], farther).alias("reach"),
+            F.when(F.exists(state["reach"], covers), state["kept"]).otherwise(F.concat(state["kept"], F.array(notice))).alias("kept"),
+        )
 
-    return F.filter(found, lambda s: ~F.exists(found, lambda wide: covers(wide, s)))
+    return F.aggregate(ordered, first, step, lambda state: state["kept"])
+
+
+def _phrase_places(line: Column) -> Column:
+    """Word and label of every fixed phrase; the spaces before a phrase count its words."""
+    phrase = F.lit(f"(?<= )(?:{'|'.join(words for words, _ in PHRASES)})(?= )")
+    labels = F.create_map(*[F.lit(x) for pair in PHRASES for x in pair])
+    steps = F.zip_with(F.regexp_extract_all(line, phrase, F.lit(0)), F.split(line, phrase, -1), lambda value, gap: F.struct(value.alias("value"), gap.alias("gap")))
+
+    def spaces(text: Column) -> Column:
+        return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
+
+    def step(state: Column, s: Column) -> Column:
+        at = state["at"] + spaces(s["gap"])
+        place = F.struct((at - 1).cast("long").alias("word"), labels[s["value"]].alias("label"))
+        return F.struct((at + spaces(s["value"])).alias("at"), F.concat(state["places"], F.array(place)).alias("places"))
+
+    first = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<word:long,label:string>>").alias("places"))
+    return F.aggregate(F.filter(steps, lambda s: s["value"].isNotNull()), first, step, lambda state: state["places"])
 
 
 def license_notices(docs: DataFrame) -> DataFrame:
@@ -168,17 +237,9 @@ def license_notices(docs: DataFrame) -> DataFrame:
     """
     words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD), F.lit(0))
     framed = F.concat(F.lit(" "), F.translate(F.array_join("_words", " "), UPPER, LOWER), F.lit(" "))
-    phrase = f"(?<= )(?:{'|'.join(words for words, _ in PHRASES)})(?= )"
-    labels = F.create_map(*[F.lit(x) for pair in PHRASES for x in pair])
-
-    def place(line: Column, s: Column) -> Column:
-        before = F.substring(line, F.lit(1), s["start"])
-        word = F.length(before) - F.length(F.replace(before, F.lit(" "), F.lit(""))) - 1
-        return F.struct(word.cast("long").alias("word"), labels[s["value"]].alias("label"))
 
     def look(line: Column) -> Column:
-        phrases = F.transform(match_spans(line, phrase), lambda s: place(line, s))
-        return F.struct(phrases.alias("phrases"), let(_found(line), _uncovered).alias("notices"))
+        return F.struct(_phrase_places(line).alias("phrases"), let(_found(line), _uncovered).alias("notices"))
 
     empty = "struct<phrases:array<struct<word:long,label:string>>,notices:array<struct<start:int,end:int,label:string,sure:double>>>"
     none = F.struct(F.array().alias("phrases"), F.array().alias("notices")).cast(empty)

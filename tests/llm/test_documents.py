@@ -160,6 +160,42 @@ def test_license_spellings_with_and_without_prefilters(spark, docs, monkeypatch)
     assert [(r.text, r.phrases, r.notices) for r in licenses.license_notices(rows).collect()] == seen
 
 
+def test_license_texts_and_headers(spark):
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+    more = "1. Redistributions of source code must retain the above copyright notice. 2. Redistributions in binary form must reproduce it. "
+    texts = {
+        "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License": {"gpl-3"},
+        "GNU Lesser General Public License as published by the Free Software Foundation; either\n * version 2.1 of the License": {"lgpl-2.1"},
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": {"mit"},
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy": {"bsl-1"},
+        bsd: {"bsd-2-clause"},
+        bsd + more + "3. Neither the name of the author may be used to endorse or promote products derived from it.": {"bsd-3-clause"},
+        "he kept the MIT licence plate": set(),
+    }
+    rows = licenses.license_notices(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert {r.text: {n.label for n in r.notices} for r in rows} == texts
+
+
+def test_contained_notices_are_dropped_as_by_comparing_all(spark):
+    rng, levels = random.Random(3), sorted({sure for *_, sure in licenses.signatures()})
+    cases = [[(a := rng.randrange(12), a + rng.randrange(1, 9), rng.choice("xy"), rng.choice(levels)) for _ in range(rng.randrange(14))] for _ in range(300)]
+    rows = spark.createDataFrame([(i, case) for i, case in enumerate(cases)], "id int, found array<struct<start:int,end:int,label:string,sure:double>>")
+
+    def covers(w, s):
+        return w[0] <= s[0] and w[1] >= s[1] and (w[3] > s[3] or w[3] == s[3] and w[1] - w[0] > s[1] - s[0])
+
+    for row in rows.select("id", licenses._uncovered(rows.found).alias("kept")).collect():
+        case = cases[row.id]
+        assert sorted(map(tuple, row.kept)) == sorted(s for s in case if not any(covers(w, s) for w in case))
+
+
+def test_many_notices_in_one_text(spark):
+    text = "It is released under the MIT License. " * 8000
+    row = licenses.license_notices(spark.createDataFrame([(text,)], "text string")).collect()[0]
+    assert [p.word for p in row.phrases] == [7 * i + 3 for i in range(8000)]
+    assert len(row.notices) == 8000 and {n.label for n in row.notices} == {"mit"}
+
+
 def test_hilbert_curve_visits_neighbours(spark):
     grid = spark.range(512).selectExpr("cast(id % 8 as int) x", "cast(id div 8 % 8 as int) y", "cast(id div 64 as int) z")
     rows = grid.withColumn("at", sharding.curve_index([grid.x, grid.y, grid.z], 3)).orderBy("at").collect()
