@@ -17,7 +17,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.spans import let, match_spans
+from shoplens.llm.spans import let, match_spans, walk
 
 #: Label and name of each license; names are patterns over lower-case words with single spaces.
 #: Alternatives that begin differently have their own lines, so each has its own keyword.
@@ -185,12 +185,9 @@ def _uncovered(found: Column) -> Column:
         s["start"].alias("start"), (-s["end"]).alias("back"), (-s["sure"]).alias("doubt"), s["label"].alias("label")
     )))
     kept = "array<struct<start:int,end:int,label:string,sure:double>>"
-    first = F.struct(
-        F.array(*[F.struct(F.lit(sure).alias("sure"), F.lit(-1).alias("end"), F.lit(0).alias("back")) for sure in levels]).alias("reach"),
-        F.array().cast(kept).alias("kept"),
-    )
+    nothing = F.array(*[F.struct(F.lit(sure).alias("sure"), F.lit(-1).alias("end"), F.lit(0).alias("back")) for sure in levels])
 
-    def step(state: Column, s: Column) -> Column:
+    def step(reach: Column, s: Column) -> tuple[Column, Column]:
         start, end, sure = s["start"], -s["back"], -s["doubt"]
 
         def covers(wide: Column) -> Column:
@@ -202,12 +199,9 @@ def _uncovered(found: Column) -> Column:
             return F.when(wide["sure"] == sure, F.greatest(wide, own)).otherwise(wide)
 
         notice = F.struct(start.alias("start"), end.alias("end"), s["label"].alias("label"), sure.alias("sure"))
-        return F.struct(
-            F.transform(state["reach"], farther).alias("reach"),
-            F.when(F.exists(state["reach"], covers), state["kept"]).otherwise(F.concat(state["kept"], F.array(notice))).alias("kept"),
-        )
+        return F.transform(reach, farther), F.when(F.exists(reach, covers), F.array().cast(kept)).otherwise(F.array(notice))
 
-    return F.aggregate(ordered, first, step, lambda state: state["kept"])
+    return walk(ordered, nothing, step, kept)
 
 
 def _phrase_places(line: Column) -> Column:
@@ -219,13 +213,12 @@ def _phrase_places(line: Column) -> Column:
     def spaces(text: Column) -> Column:
         return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
-    def step(state: Column, s: Column) -> Column:
-        at = state["at"] + spaces(s["gap"])
+    def step(before: Column, s: Column) -> tuple[Column, Column]:
+        at = before + spaces(s["gap"])
         place = F.struct((at - 1).cast("long").alias("word"), labels[s["value"]].alias("label"))
-        return F.struct((at + spaces(s["value"])).alias("at"), F.concat(state["places"], F.array(place)).alias("places"))
+        return at + spaces(s["value"]), F.array(place)
 
-    first = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<word:long,label:string>>").alias("places"))
-    return F.aggregate(F.filter(steps, lambda s: s["value"].isNotNull()), first, step, lambda state: state["places"])
+    return walk(F.filter(steps, lambda s: s["value"].isNotNull()), F.lit(0), step, "array<struct<word:long,label:string>>")
 
 
 def license_notices(docs: DataFrame) -> DataFrame:
