@@ -34,6 +34,11 @@ def _json_behavior(v: Column) -> Column:
     return F.when(F.schema_of_variant(node) == "STRING", normalize_behavior(text))
 
 
+def _once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add ``value`` so that it is computed once a row: later filters don't repeat what an ``explode`` gives."""
+    return df.withColumn(name, F.explode(F.array(value)))
+
+
 def parse_feed(feed: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Feed rows with the five typed fields and ``reason`` (NULL when valid).
 
@@ -46,17 +51,12 @@ def parse_feed(feed: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
     lo, hi = window_bounds(period)
     # Parsed as the first of two elements, so text after the object makes the whole invalid.
     pair = F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit(',"end"]')))
-    whole = F.try_variant_get(pair, "$[1]", "string") == "end"
-    v = F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
-    df = feed.withColumn("_v", v).withColumns(
-        {
-            "customer_id": _json_id(F.col("_v"), "customer_id"),
-            "goods_id": _json_id(F.col("_v"), "goods_id"),
-            "category": _json_id(F.col("_v"), "category"),
-            "behavior": _json_behavior(F.col("_v")),
-            "tsp": _json_id(F.col("_v"), "tsp"),
-        }
-    )
+    df = _once(feed, "_pair", pair)
+    whole = F.try_variant_get("_pair", "$[1]", "string") == "end"
+    df = _once(df, "_v", F.when(whole, F.try_variant_get("_pair", "$[0]", "variant")))
+    fields = {name: _json_behavior(F.col("_v")) if name == "behavior" else _json_id(F.col("_v"), name) for name in RAW_COLUMNS}
+    df = _once(df, "_fields", F.struct(*[field.alias(name) for name, field in fields.items()]))
+    df = df.withColumns({name: F.col("_fields")[name] for name in fields})
     reason = (
         F.when(F.col("payload").isNull(), "no_payload")
         .when(F.col("_v").isNull(), "bad_json")
@@ -67,7 +67,7 @@ def parse_feed(feed: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
         .when(F.col("tsp").isNull(), "bad_tsp")
         .when(~F.col("tsp").between(lo, hi), "out_of_window")
     )
-    return df.withColumn("reason", reason).drop("_v")
+    return df.withColumn("reason", reason).drop("_pair", "_v", "_fields")
 
 
 def valid_events(parsed: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 
 from shoplens.plans import jobs, streams
 from shoplens.schema import FEED_SCHEMA
-from shoplens.sources.feed import feed_lateness, parse_feed
+from shoplens.sources.feed import feed_lateness, invalid_messages, parse_feed, valid_events
 from tests.conftest import data_dir
 
 BEHAVIORS = {"pv", "fav", "cart", "buy"}
@@ -129,3 +129,10 @@ def test_messages_may_repeat_keys(spark, tmp_path):
     assert [tuple(r)[:5] for r in streams.ingest_feed(spark, str(tmp_path)).collect()] == [(1, 2, 3, "pv", 1511539200)]
     assert jobs.feed_lateness(spark, str(tmp_path)).first().invalid == 1
     assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == setting
+
+
+def test_each_message_is_parsed_once(spark):
+    messages = spark.read.parquet(f"{data_dir('sf0.001')}/behavior_feed.parquet")
+    for rows in (valid_events(parse_feed(messages)), invalid_messages(parse_feed(messages))):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("parseJson") == 1
