@@ -65,6 +65,22 @@ def test_rare_links_among_thousands_of_vectors_per_shard(spark):
     assert links.sum() >= 80 and found.n_links.tolist() == links.tolist()
 
 
+def test_tasks_and_rows_per_vector_stay_bounded_as_the_table_grows(spark, monkeypatch):
+    for name, most in {"CELL_VECTORS": 100, "GRAPH_VECTORS": 400, "GRAPH_QUERIES": 1600}.items():
+        monkeypatch.setattr(vector_groups, name, most)
+    rng, sent = np.random.default_rng(8), []
+    base = rng.standard_normal((8000, 64))
+    base[1::20] = base[::20] + 0.02 * rng.standard_normal((400, 64))
+    for size in (2000, 8000):
+        rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(base[:size])], "vec_id long, embedding array<double>")
+        graphs = vector_groups._graph_rows(vector_groups.usable_vectors(rows), 0.95).groupBy("cell", "graph")
+        found = graphs.agg(F.count_if("lives").alias("lives"), F.count_if("asks").alias("asks"), F.count("*").alias("rows")).toPandas()
+        assert found.lives.max() <= 1.5 * 400 and found.asks.max() <= 1.5 * 1600
+        sent.append(found["rows"].sum() / size)
+        assert vector_groups.near_duplicate_vectors(rows).where("n_links > 0").count() == size / 10
+    assert sent[1] < 2 * sent[0]
+
+
 def test_beams_widen_where_links_are_too_rare_to_audit():
     class ShortSighted:
         """Finds nothing but the first vectors until the beam is 64 wide."""
