@@ -96,3 +96,12 @@ def test_reports_read_the_published_log_when_it_is_set(spark, tmp_path, monkeypa
                 clean(spark, folder, period)
     finally:
         spark.conf.unset("spark.shoplens.clean.log")
+
+
+def test_reports_share_the_tables_they_start_from(spark, monkeypatch):
+    calls, plain = [], jobs.value.recency_frequency
+    monkeypatch.setattr(jobs.value, "recency_frequency", lambda *args: calls.append(args) or plain(*args))
+    log, builders = jobs.clean(spark, data_dir("sf0.001")), jobs._report_builders()
+    for name in ("recency_median", "frequency_median", "segment_share", "segment_counts"):
+        builders[name](log)
+    assert len(calls) == 1
