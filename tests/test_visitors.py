@@ -1,11 +1,12 @@
 """Visitor ranges, frequent items, picks of similar users and renamed logs."""
 
 from itertools import combinations_with_replacement
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.operators import heavy_hitters, products
+from shoplens.operators import heavy_hitters, products, recommend
 from shoplens.plans import jobs, reports
 from shoplens.plans.inputs import clean
 from shoplens.schema import RAW_COLUMNS
@@ -67,6 +68,40 @@ def test_similar_users_beat_bestsellers(spark, tmp_path):
     assert accuracy.withheld == len(withheld) >= 1000 and accuracy.hits > bestseller_hits
 
 
+def _weighed_one_by_one(owned, k):
+    """The picks by their definition, from all companions of every item."""
+    buyers, mine = {}, {}
+    for user, item in owned:
+        buyers.setdefault(item, set()).add(user)
+        mine.setdefault(user, set()).add(item)
+    gain = lambda have, new: max(len(buyers[have] & buyers[new]) - len(buyers[have]) * len(buyers[new]) / len(mine), 0) if len(buyers[have] & buyers[new]) > 1 else 0
+    gains = {(have, new): gain(have, new) / (len(buyers[have]) + recommend.CAUTION) for have in buyers for new in buyers if have != new}
+    score = lambda user, item: len(buyers[item]) / len(mine) + sum(gains[have, item] for have in mine[user])
+    return {user: sorted(set(buyers) - mine[user], key=lambda item: (-round(score(user, item), 12), item))[:k] for user in mine}
+
+
+def _most_rows(plan):
+    """The most rows that any step of an executed plan gave."""
+    below = [getattr(plan, inner)() for inner, name in (("executedPlan", "AdaptiveSparkPlan"), ("plan", "QueryStage")) if name in plan.getClass().getSimpleName()]
+    children = plan.children()
+    below += [children.apply(i) for i in range(children.size())]
+    rows = plan.metrics().get("numOutputRows")
+    return max([rows.get().value() if rows.isDefined() else 0, *map(_most_rows, below)])
+
+
+def test_bestsellers_with_many_companions(spark):
+    # Made-up purchases: nearly everyone has one of three bestsellers, so these have almost all other items as companions.
+    draw = Random(5)
+    owned = {(user, item) for user in range(1500) for item in [draw.randrange(3), *(3 + int(600 * draw.random() ** 2) for _ in range(draw.randrange(1, 9)))]}
+    rows = spark.createDataFrame(sorted(owned), "customer_id long, goods_id long").checkpoint()
+    picks = {}
+    found = recommend.similar_user_picks(rows, 4)
+    for r in sorted(found.collect()):
+        picks.setdefault(r.customer_id, []).append(r.goods_id)
+    assert picks == _weighed_one_by_one(owned, 4)
+    assert _most_rows(found._jdf.queryExecution().executedPlan()) < 30 * len(owned)
+
+
 def test_column_names_and_order_do_not_matter(spark):
     log = spark.read.parquet(f"{data_dir('odd')}/behavior_log.parquet").select(*RAW_COLUMNS)
     names = {"Tsp": "customer_id", "a.b": "goods_id", "tsp": "category", "customer_id": "behavior", "x": "tsp"}
