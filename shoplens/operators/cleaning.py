@@ -129,17 +129,10 @@ def clean_log_audit(raw: DataFrame, period: Period = DEFAULT_PERIOD, fail_if_emp
         .when(~is_behavior(norm), F.lit("bad_behavior"))
         .alias("rejected"),
     )
-    # Rejected rows are counted by reason; valid rows are grouped to find copies.
-    groups = (
-        tagged.withColumn(
-            "key",
-            F.when(F.col("rejected").isNull(), F.struct(*RAW_COLUMNS)),
-        )
-        .groupBy("rejected", "key")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    # Copies are few, so rows are dealt out first: a task that counted them in its part of the file would hold nearly all of it.
+    groups = tagged.repartition(*RAW_COLUMNS).groupBy(*RAW_COLUMNS, "rejected").agg(F.count(F.lit(1)).alias("n"))
     valid_group = F.col("rejected").isNull()
-    in_window = F.col("key.tsp").between(lo, hi)
+    in_window = F.col("tsp").between(lo, hi)
     totals = groups.agg(
         F.coalesce(F.sum(F.when(F.col("rejected") == "null_column", F.col("n"))), F.lit(0)).alias("null_column"),
         F.coalesce(F.sum(F.when(F.col("rejected") == "bad_behavior", F.col("n"))), F.lit(0)).alias("bad_behavior"),

@@ -49,3 +49,8 @@ def test_log_is_scanned_few_times(spark, job, scans):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.M)) <= scans
+
+
+def test_audit_deals_rows_out_before_counting_copies(spark):
+    reading = _plan(reports.clean_log_audit(spark, data_dir("sf0.001"))).split("Exchange hashpartitioning")[-1]
+    assert "FileScan" in reading and "Aggregate" not in reading
