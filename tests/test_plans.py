@@ -56,7 +56,7 @@ def test_audit_deals_rows_out_before_counting_copies(spark):
     assert "FileScan" in reading and "Aggregate" not in reading
 
 
-@pytest.mark.parametrize("job", [jobs.ordered_item_funnel], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [jobs.ordered_item_funnel, reports.session_funnel], ids=lambda j: j.__name__)
 def test_funnel_steps_share_one_sort(spark, job):
     sorts = re.findall(r"Sort \[.*", _plan(job(spark, data_dir("sf0.001"))))
     assert sum("goods_id" in sort for sort in sorts) == 1
