@@ -66,14 +66,16 @@ def daily_retention_cohorts(log: DataFrame) -> DataFrame:
 def user_behavior_profile(log: DataFrame) -> DataFrame:
     """One row per user: behavior counts, distinct items and categories, first and
     last activity, and active days."""
-    return log.groupBy("customer_id").agg(
+    profile = log.groupBy("customer_id").agg(
         *[F.count_if(F.col("behavior") == b).alias(b) for b in BEHAVIORS],
-        F.count_distinct("goods_id").alias("goods"),
-        F.count_distinct("category").alias("categories"),
         F.min("event_ts").alias("first_ts"),
         F.max("event_ts").alias("last_ts"),
-        F.count_distinct("event_date").alias("active_days"),
     )
+    # Counted one by one: several distinct counts in one aggregation hold each row once for every count.
+    for name, column in {"goods": "goods_id", "categories": "category", "active_days": "event_date"}.items():
+        values = log.select("customer_id", column).distinct()
+        profile = profile.join(values.groupBy("customer_id").agg(F.count(F.lit(1)).alias(name)), "customer_id")
+    return profile.select("customer_id", *BEHAVIORS, "goods", "categories", "first_ts", "last_ts", "active_days")
 
 
 # DuckDB reference SQL for the tests (see ``cleaning.over_clean_log``).

@@ -60,3 +60,7 @@ def test_audit_deals_rows_out_before_counting_copies(spark):
 def test_funnel_steps_share_one_sort(spark, job):
     sorts = re.findall(r"Sort \[.*", _plan(job(spark, data_dir("sf0.001"))))
     assert sum("goods_id" in sort for sort in sorts) == 1
+
+
+def test_profile_never_multiplies_the_log(spark):
+    assert "Expand" not in _plan(jobs.user_behavior_profile(spark, data_dir("sf0.001")))
