@@ -78,12 +78,16 @@ def read_table(spark: SparkSession, path: str, version: int | None = None) -> Da
 # an entry in ``<path>_slices``; the newest entry of each slice counts, so readers never see half a slice.
 
 SLICE, WRITTEN = "slice", "written"
+# Each slice is written by up to so many tasks.
+SLICE_PARTS = 8
 
 
 def write_slices(rows: DataFrame, slices: DataFrame, path: str) -> None:
     """Replace the given ``slices`` of a live table by ``rows``, whose column ``slice`` names the one each belongs to."""
     written = F.lit(time.time_ns() // 1_000).alias(WRITTEN)
-    rows.select("*", written).hint("rebalance", SLICE).write.mode("append").partitionBy(WRITTEN, SLICE).parquet(path)
+    # A rebalance hint would be ignored here: streams run without adaptive execution, and each task would write a file for each slice.
+    part = F.pmod(F.xxhash64(*rows.columns), F.lit(SLICE_PARTS))
+    rows.select("*", written).repartition(SLICE, part).write.mode("append").partitionBy(WRITTEN, SLICE).parquet(path)
     slices.select(SLICE, written).write.mode("append").parquet(f"{path}_slices")
 
 

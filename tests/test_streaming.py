@@ -12,6 +12,7 @@ from shoplens.functions import with_local_time
 from shoplens.operators import patterns, products, sessions, value
 from shoplens.schema import RAW_COLUMNS
 from shoplens.sources.feed import parse_feed, valid_events
+from shoplens.sources.tables import read_slices, write_slices
 from shoplens.streaming.feed import (
     LIVE_AGGREGATES,
     EVENTS_SCHEMA,
@@ -129,3 +130,14 @@ def test_reminders_for_any_batches(spark, tmp_path):
         assert {(r.customer_id, r.goods_id, seconds(r.cart_ts)) for r in found.collect()} == _plain_reminders(rows[:end])
     now = "2017-11-29 00:00:00"
     assert {seconds(r.remind_ts) <= 1511884800 for r in due_reminders(found, now).collect()} == {True}
+
+
+def test_live_slices_are_kept_in_few_files(spark, tmp_path):
+    rows = spark.range(0, 4000, 1, 40).withColumn("slice", F.expr("string(id % 5)"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # as in every stream with state
+    try:
+        write_slices(rows, rows.select("slice").distinct(), f"{tmp_path}/table")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(list(tmp_path.glob("table/**/*.parquet"))) <= 5 * 8
+    assert read_slices(spark, f"{tmp_path}/table", rows.drop("slice").schema).count() == 4000
