@@ -1,8 +1,8 @@
-"""Strict integer parsing for text fields."""
+"""Helpers for reading typed values from text."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # An optional minus sign followed by decimal digits, nothing else.
@@ -17,3 +17,8 @@ def strict_bigint(text: Column, pattern: str = SIGNED_DIGITS) -> Column:
     hex, exponents, fractions, ``+`` signs and values beyond 64 bits are NULL.
     """
     return F.when(text.rlike(pattern), text.try_cast("bigint"))
+
+
+def with_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add ``value`` so that it is computed once a row: later filters don't repeat what an ``explode`` gives."""
+    return df.withColumn(name, F.explode(F.array(value)))

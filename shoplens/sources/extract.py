@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import is_behavior, normalize_behavior, strict_bigint
+from shoplens.functions.parsing import with_once
 from shoplens.schema import RAW_COLUMNS
 
 # Characters removed around each field before unquoting: spaces and tabs.
@@ -19,7 +20,7 @@ _FIELD_SPACE = " \t"
 
 def _field(fields: Column, i: int) -> Column:
     """Field ``i``: trimmed of spaces and tabs, then one pair of enclosing quotes removed."""
-    text = F.btrim(fields.getItem(i), F.lit(_FIELD_SPACE))
+    text = F.btrim(F.get(fields, i), F.lit(_FIELD_SPACE))
     quoted = (F.length(text) >= 2) & text.startswith('"') & text.endswith('"')
     return F.when(quoted, F.substring(text, 2, F.length(text) - 2)).otherwise(text)
 
@@ -31,17 +32,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``bad_category``, ``bad_behavior``, ``bad_tsp``.
     """
     body = F.regexp_replace(F.regexp_replace(F.col("line"), r"^\x{FEFF}", ""), r"\r\z", "")
-    df = lines.withColumn("_body", body).withColumn("_fields", F.split(F.col("_body"), ",", -1))
-    parsed = {
-        "customer_id": strict_bigint(_field(F.col("_fields"), 0)),
-        "goods_id": strict_bigint(_field(F.col("_fields"), 1)),
-        "category": strict_bigint(_field(F.col("_fields"), 2)),
-        "behavior": normalize_behavior(_field(F.col("_fields"), 3)),
-        "tsp": strict_bigint(_field(F.col("_fields"), 4)),
-    }
-    df = df.withColumn("_n", F.size("_fields")).withColumns(
-        {k: F.when(F.col("_n") == 5, v) for k, v in parsed.items()}
-    )
+    df = with_once(lines, "_body", body)
+    df = with_once(df, "_fields", F.split("_body", ",", -1))
+    df = with_once(df, "_texts", F.array(*[_field(F.col("_fields"), i) for i in range(len(RAW_COLUMNS))]))
+    text = {name: F.col("_texts")[i] for i, name in enumerate(RAW_COLUMNS)}
+    typed = {name: normalize_behavior(text[name]) if name == "behavior" else strict_bigint(text[name]) for name in RAW_COLUMNS}
+    df = df.withColumn("_n", F.size("_fields"))
+    df = with_once(df, "_typed", F.struct(*[F.when(F.col("_n") == 5, value).alias(name) for name, value in typed.items()]))
+    df = df.withColumns({name: F.col("_typed")[name] for name in RAW_COLUMNS})
     reason = (
         F.when(F.col("_body") == "", "empty")
         .when(F.col("_n") != 5, "field_count")
@@ -51,7 +49,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(~is_behavior("behavior"), "bad_behavior")
         .when(F.col("tsp").isNull(), "bad_tsp")
     )
-    return df.withColumn("reason", reason).drop("_fields", "_n", "_body")
+    return df.withColumn("reason", reason).drop("_body", "_fields", "_texts", "_n", "_typed")
 
 
 def valid_rows(parsed: DataFrame) -> DataFrame:

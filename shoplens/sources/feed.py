@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import is_behavior, normalize_behavior, with_local_time
-from shoplens.functions.parsing import UNSIGNED_DIGITS, strict_bigint
+from shoplens.functions.parsing import UNSIGNED_DIGITS, strict_bigint, with_once
 from shoplens.schema import DEFAULT_PERIOD, RAW_COLUMNS, Period
 
 
@@ -34,11 +34,6 @@ def _json_behavior(v: Column) -> Column:
     return F.when(F.schema_of_variant(node) == "STRING", normalize_behavior(text))
 
 
-def _once(df: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add ``value`` so that it is computed once a row: later filters don't repeat what an ``explode`` gives."""
-    return df.withColumn(name, F.explode(F.array(value)))
-
-
 def parse_feed(feed: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Feed rows with the five typed fields and ``reason`` (NULL when valid).
 
@@ -51,11 +46,11 @@ def parse_feed(feed: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
     lo, hi = window_bounds(period)
     # Parsed as the first of two elements, so text after the object makes the whole invalid.
     pair = F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit(',"end"]')))
-    df = _once(feed, "_pair", pair)
+    df = with_once(feed, "_pair", pair)
     whole = F.try_variant_get("_pair", "$[1]", "string") == "end"
-    df = _once(df, "_v", F.when(whole, F.try_variant_get("_pair", "$[0]", "variant")))
+    df = with_once(df, "_v", F.when(whole, F.try_variant_get("_pair", "$[0]", "variant")))
     fields = {name: _json_behavior(F.col("_v")) if name == "behavior" else _json_id(F.col("_v"), name) for name in RAW_COLUMNS}
-    df = _once(df, "_fields", F.struct(*[field.alias(name) for name, field in fields.items()]))
+    df = with_once(df, "_fields", F.struct(*[field.alias(name) for name, field in fields.items()]))
     df = df.withColumns({name: F.col("_fields")[name] for name in fields})
     reason = (
         F.when(F.col("payload").isNull(), "no_payload")

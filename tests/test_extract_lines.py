@@ -110,3 +110,10 @@ def test_audit_adds_up(spark):
     for r in rows:
         assert r["valid_lines"] + r["rejected_lines"] == r["lines"]
         assert 0 <= r["empty_lines"] <= r["rejected_lines"]
+
+
+def test_lines_are_parsed_by_compiled_code(spark, capsys):
+    lines = spark.createDataFrame([("a.csv", 1, "1,2,3,pv,1511539200")], "source_file string, line_no long, line string")
+    extract.parse_lines(lines).where("reason is null and tsp between 1511539200 and 1512316800").explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(-?\d+)", capsys.readouterr().out)
+    assert sizes and all(0 < int(size) < 8000 for size in sizes)  # -1: too long to compile; from 8,000 bytes on, Java only interprets it
